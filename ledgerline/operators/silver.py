@@ -20,22 +20,22 @@ OPTION_KEYS = ["order_id", "lineitem_id", "option_group_name", "option_name"]
 
 # Newest pull first; ties go to the latest time, then the highest price,
 # quantity and category, then the remaining columns, all with NULLs last.
-ITEM_VERSION_ORDER = [
-    F.col("pulled_at").desc_nulls_last(),
-    F.col("creation_time_utc").desc_nulls_last(),
-    F.col("item_price").desc_nulls_last(),
-    F.col("item_quantity").desc_nulls_last(),
-    F.col("item_category").desc_nulls_last(),
-    F.col("user_id").desc_nulls_last(),
-    F.col("restaurant_id").desc_nulls_last(),
-    F.col("is_loyalty").desc_nulls_last(),
+ITEM_VERSION_COLUMNS = [
+    "pulled_at",
+    "creation_time_utc",
+    "item_price",
+    "item_quantity",
+    "item_category",
+    "user_id",
+    "restaurant_id",
+    "is_loyalty",
 ]
-
 # Among repeats of one option key: the highest price, then the highest quantity.
-OPTION_VERSION_ORDER = [
-    F.col("option_price").desc_nulls_last(),
-    F.col("option_quantity").desc_nulls_last(),
-]
+OPTION_VERSION_COLUMNS = ["option_price", "option_quantity"]
+
+
+def _descending(columns: list[str]) -> list:
+    return [F.col(c).desc_nulls_last() for c in columns]
 
 
 def type_order_items(landed: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def type_order_items(landed: DataFrame) -> DataFrame:
 
 def current_versions(typed_items: DataFrame) -> DataFrame:
     """One row per order line: its newest version under the item tie rule."""
-    return latest_per_key(typed_items, ITEM_KEYS, ITEM_VERSION_ORDER).select(
+    return latest_per_key(typed_items, ITEM_KEYS, _descending(ITEM_VERSION_COLUMNS)).select(
         *schemas.SILVER_ORDER_ITEMS.fieldNames()
     )
 
@@ -96,7 +96,7 @@ def silver_order_options(landed_options: DataFrame) -> DataFrame:
     """
     typed = type_order_item_options(newest_pull(landed_options))
     valid = typed.where(F.col("option_quantity") > 0)
-    return latest_per_key(valid, OPTION_KEYS, OPTION_VERSION_ORDER).select(
+    return latest_per_key(valid, OPTION_KEYS, _descending(OPTION_VERSION_COLUMNS)).select(
         *schemas.SILVER_ORDER_ITEM_OPTIONS.fieldNames()
     )
 
