@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from ledgerline.operators import churn, clv, discount, location, loyalty, rfm, sales, silver
 from ledgerline.plans.lake import (
     SILVER_ITEM_PARTITIONS,
+    SILVER_ITEMS_STORED,
     Lake,
     Landed,
     read_silver_items,
@@ -47,7 +49,17 @@ def build_silver_options(spark: SparkSession, landed: Landed, lake: Lake) -> Dat
     return read_silver_options(spark, lake.silver("order_item_options"))
 
 
-def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFrame) -> None:
+def ensure_silver_items(spark: SparkSession, lake: Lake) -> None:
+    """Create an empty Silver item table when there is none yet."""
+    path = lake.silver("order_items")
+    try:
+        spark.read.schema(SILVER_ITEMS_STORED).parquet(path).limit(0).collect()
+    except AnalysisException:
+        empty = spark.createDataFrame([], SILVER_ITEMS_STORED)
+        empty.write.mode("overwrite").partitionBy(*SILVER_ITEM_PARTITIONS).parquet(path)
+
+
+def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFrame) -> DataFrame:
     """Upsert typed item versions into Silver, rewriting only the partitions they touch.
 
     The partitions touched are those holding an old version of a changed key
@@ -55,6 +67,10 @@ def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFr
     staging table first (cutting the lineage to the files about to be
     replaced), then swapped in by a dynamic partition overwrite. Applying the
     same increment twice changes nothing.
+
+    Returns the old and new versions of every key in the increment (column
+    ``version`` is 'old' or 'new'), read back from staging, so callers can
+    refresh only what depends on those rows.
     """
     path = lake.silver("order_items")
     stored = read_silver_items(spark, path, with_partitions=True)
@@ -70,11 +86,18 @@ def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFr
         .distinct()
     )
     kept = stored.join(touched, SILVER_ITEM_PARTITIONS, "left_semi").join(keys, silver.ITEM_KEYS, "left_anti")
-    content = kept.unionByName(winners.select(*kept.columns))
     staging = lake.state(f"silver_items_staging/{uuid.uuid4().hex[:12]}")
-    sinks.write_table(content, staging)
-    staged = spark.read.schema(stored.schema).parquet(staging)
+    changes = old_versions.withColumn("version", F.lit("old")).unionByName(
+        winners.select(*stored.columns).withColumn("version", F.lit("new"))
+    )
+    sinks.write_table(changes, f"{staging}/changes")
+    changed = spark.read.parquet(f"{staging}/changes")
+    sinks.write_table(
+        kept.unionByName(changed.where(F.col("version") == "new").drop("version")), f"{staging}/content"
+    )
+    staged = spark.read.schema(stored.schema).parquet(f"{staging}/content")
     sinks.replace_partitions(staged, path, SILVER_ITEM_PARTITIONS)
+    return changed
 
 
 # Gold ---------------------------------------------------------------------
