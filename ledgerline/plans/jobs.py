@@ -96,7 +96,8 @@ def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFr
         kept.unionByName(changed.where(F.col("version") == "new").drop("version")), f"{staging}/content"
     )
     staged = spark.read.schema(stored.schema).parquet(f"{staging}/content")
-    sinks.replace_partitions(staged, path, SILVER_ITEM_PARTITIONS)
+    touched_keys = sinks.partition_keys(touched, SILVER_ITEM_PARTITIONS)
+    sinks.replace_partitions_completely(spark, staged, path, SILVER_ITEM_PARTITIONS, touched_keys)
     return changed
 
 
@@ -215,7 +216,7 @@ def publish_clv_snapshot(
     without_rows = sorted({str(d) for d in days} - with_rows)
     if without_rows:
         body = StructType([f for f in schema.fields if f.name != SNAPSHOT_COLUMN])
-        sinks.empty_partitions(spark, target, SNAPSHOT_COLUMN, without_rows, body)
+        sinks.empty_partitions(spark, target, [{SNAPSHOT_COLUMN: d} for d in without_rows], body)
 
 
 def read_serving(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
