@@ -25,19 +25,23 @@ def _col(c: Column | str) -> Column:
 def parse_utc_time(text: Column | str) -> Column:
     """Timestamp of a real UTC date-time written yyyy-MM-dd HH:mm:ss.SSS, else NULL.
 
-    The text is parsed with an explicit zero offset, so the instant does not
-    depend on the session time zone. Empty text, junk and impossible dates
-    such as February 30 all give NULL.
+    The pattern check fixes the exact layout; Spark's own string-to-timestamp
+    cast then validates the calendar (February 30, hour 24 and second 60 give
+    NULL) without a formatter per row. The text gets an explicit zero offset,
+    so the instant does not depend on the session time zone.
     """
     text = _col(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(UTC_TIME_FORMAT + "X"))
-    return F.when(text.rlike(UTC_TIME_REGEX), parsed)
+    return F.when(text.rlike(UTC_TIME_REGEX), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def utc_date(text: Column | str) -> Column:
-    """UTC calendar day of a valid time text, NULL when the text is not valid."""
+def utc_date(text: Column | str, parsed: Column | None = None) -> Column:
+    """UTC calendar day of a valid time text, NULL when the text is not valid.
+
+    Pass the already parsed time as ``parsed`` to avoid parsing twice.
+    """
     text = _col(text)
-    return F.when(parse_utc_time(text).isNotNull(), F.to_date(F.substring(text, 1, 10)))
+    valid = parse_utc_time(text) if parsed is None else parsed
+    return F.when(valid.isNotNull(), F.substring(text, 1, 10).cast("date"))
 
 
 def format_utc_time(ts: Column | str) -> Column:

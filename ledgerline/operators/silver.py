@@ -39,21 +39,30 @@ def _descending(columns: list[str]) -> list:
 
 
 def type_order_items(landed: DataFrame) -> DataFrame:
-    """Typed item lines with ``order_date`` and ``line_revenue``; filters nothing."""
-    price = parse_price("item_price")
+    """Typed item lines with ``order_date`` and ``line_revenue``; filters nothing.
+
+    Time and price are parsed once per row in a first projection; the
+    derived columns reuse them (Spark keeps the two projections apart because
+    the parsed values are referenced twice).
+    """
+    parsed = landed.select(
+        "*",
+        parse_utc_time("creation_time_utc").alias("__time"),
+        parse_price("item_price").alias("__price"),
+    )
     quantity = F.col("item_quantity").cast("int")
-    return landed.select(
+    return parsed.select(
         F.col("user_id").cast("string").alias("user_id"),
         id_text("order_id").alias("order_id"),
         id_text("lineitem_id").alias("lineitem_id"),
         F.col("restaurant_id").cast("string").alias("restaurant_id"),
-        parse_utc_time("creation_time_utc").alias("creation_time_utc"),
-        utc_date("creation_time_utc").alias("order_date"),
-        price.alias("item_price"),
+        F.col("__time").alias("creation_time_utc"),
+        utc_date("creation_time_utc", F.col("__time")).alias("order_date"),
+        F.col("__price").alias("item_price"),
         quantity.alias("item_quantity"),
         F.col("item_category").cast("string").alias("item_category"),
         F.col("is_loyalty").cast("boolean").alias("is_loyalty"),
-        (price * quantity).cast("decimal(21,2)").alias("line_revenue"),
+        (F.col("__price") * quantity).cast("decimal(21,2)").alias("line_revenue"),
         F.col("pulled_at").cast("string").alias("pulled_at"),
     )
 
