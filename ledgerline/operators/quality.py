@@ -121,7 +121,8 @@ def lost_late_rows(incoming: DataFrame, landed_items: DataFrame, mark: Column) -
     key, with its latest such time and the user and location of that row.
     """
     at_or_below = incoming.withColumn("__t", parse_utc_time("creation_time_utc")).where(F.col("__t") <= mark)
-    landed_keys = landed_items.select("order_id", "lineitem_id")
+    # Copies of one key collapse map-side, so a heavily repeated key cannot skew the join.
+    landed_keys = landed_items.select("order_id", "lineitem_id").distinct()
     lost = at_or_below.join(landed_keys, ["order_id", "lineitem_id"], "left_anti")
     return lost.groupBy("order_id", "lineitem_id").agg(
         F.max("__t").alias("creation_time_utc"),

@@ -9,7 +9,6 @@ writing a table there.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.session import shared_folder
 from ledgerline.sources import schemas
 from ledgerline.sources.tables import read_landed, table_path
 
@@ -27,25 +27,6 @@ from ledgerline.sources.tables import read_landed, table_path
 SILVER_ITEM_PARTITIONS = ["location_key", "order_month"]
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    On a cluster it must be configured (``spark.checkpoint.dir``). Only a
-    local-mode session without one gets a private folder, which is then also
-    registered as its checkpoint directory.
-    """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
 @dataclass(frozen=True)
 class Lake:
     root: str

@@ -32,6 +32,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import jobs
 from ledgerline.plans.lake import Lake, Landed
+from ledgerline.session import materialize
 from ledgerline.sources import landing, schemas
 from ledgerline.sources.tables import SourceTables
 
@@ -248,9 +249,10 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest CLV with its exact tier, RFM segment and churn indicators per customer.
 
     All four inputs are one row per customer and come out of aggregates keyed
-    by customer, so the joins reuse that partitioning.
+    by customer. Silver items feed three of them, so they are computed once
+    and written to the checkpoint folder rather than recomputed per branch.
     """
-    items = _silver_items(spark, data_dir)
+    items = materialize(_silver_items(spark, data_dir))
     options = _silver_options(spark, data_dir)
     running = clv.running_clv(
         clv.customer_daily_spend(clv.line_total_revenue(items, clv.option_revenue_per_line(options)))

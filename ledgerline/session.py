@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerline", **conf: str) -> SparkSession:
@@ -28,3 +30,34 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by all executors.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). Only a
+    local-mode session without one gets a private folder, which is then also
+    registered as its checkpoint directory.
+    """
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one expensive input feeds several branches of a plan: the
+    branches then read the written rows instead of recomputing them, and a
+    lost executor never forces recomputation past this point.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
