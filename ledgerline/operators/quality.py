@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from ledgerline.functions import is_plain_decimal, parse_utc_time, pull_date, utc_date
 
 
+def duplicate_keys(df: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Key values occurring in more than one row, with their row count and any extra aggregates.
+
+    A plain grouped count: partial counts are combined map-side, so a key
+    with very many copies costs one row per map task in the shuffle.
+    """
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), *extra)
+    return counted.where(F.col("row_count") > 1)
+
+
 def duplicate_item_keys(landed_items: DataFrame) -> DataFrame:
     """Order-line keys landed more than once, before deduplication."""
-    counted = landed_items.groupBy("order_id", "lineitem_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    return duplicate_keys(
+        landed_items,
+        ["order_id", "lineitem_id"],
         F.count_distinct("pulled_at").alias("pull_count"),
         F.min("pulled_at").alias("first_pull"),
         F.max("pulled_at").alias("last_pull"),
     )
-    return counted.where(F.col("row_count") > 1)
 
 
 def invalid_item_values(landed_items: DataFrame) -> DataFrame:
