@@ -26,6 +26,7 @@ from ledgerline.plans.lake import (
     read_silver_options,
     with_item_partitions,
 )
+from ledgerline.session import materialize
 from ledgerline.sources import schemas, sinks
 
 GOLD_PARTITIONS = {
@@ -131,9 +132,13 @@ def running_clv_from_silver(items: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def clv_job(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Daily CLV: running values tagged against today's approximate cutoffs."""
+    """Daily CLV: running values tagged against today's approximate cutoffs.
+
+    The running values (one row per customer and order day) are written to
+    the checkpoint folder once; the cutoff pass and the tagging both read them.
+    """
     items, options = _silver(spark, lake)
-    running = running_clv_from_silver(items, options)
+    running = materialize(running_clv_from_silver(items, options))
     cutoffs = clv.clv_cutoffs_approx(clv.latest_clv(running))
     return _write_gold(spark, lake, "customer_clv_daily", clv.customer_clv_daily(running, cutoffs))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +54,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and continue from it.
 
     Used where one expensive input feeds several branches of a plan: the
-    branches then read the written rows instead of recomputing them, and a
-    lost executor never forces recomputation past this point.
+    branches then read the written columns instead of recomputing them, and a
+    lost executor never forces recomputation past this point. Unlike
+    ``DataFrame.checkpoint``, the input is computed once and stored columnar.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/ledgerline-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
