@@ -150,10 +150,20 @@ def clv_serving_columns(running: DataFrame, run_time: Column) -> DataFrame:
     )
 
 
-def serving_clv_rows(gold_clv: DataFrame, run_time: Column) -> DataFrame:
-    """Gold CLV rows in the serving table's column order, with its declared extra columns."""
-    first = F.min("snapshot_date").over(Window.partitionBy("user_id"))
-    return gold_clv.select(
+def serving_clv_rows(gold_clv: DataFrame, run_time: Column, days: Sequence | None = None) -> DataFrame:
+    """Gold CLV rows in the serving table's column order, with its declared extra columns.
+
+    With ``days``, only those snapshot days are read (the Gold table is
+    partitioned by day). Each customer's first order day comes from a
+    two-column aggregate over all of Gold, combined map-side, instead of a
+    window that would shuffle every Gold row.
+    """
+    first = gold_clv.groupBy("user_id").agg(F.min("snapshot_date").alias("__first"))
+    rows = gold_clv
+    if days is not None:
+        rows = rows.where(F.col("snapshot_date").isin([F.lit(str(d)).cast("date") for d in days]))
+    joined = rows.join(first.withColumnRenamed("user_id", "__user"), rows["user_id"].eqNullSafe(F.col("__user")), "left")
+    return joined.select(
         "user_id",
         "snapshot_date",
         "daily_spend",
@@ -163,7 +173,7 @@ def serving_clv_rows(gold_clv: DataFrame, run_time: Column) -> DataFrame:
         round_ratio("cumulative_spend", "order_count_to_date", 2, 0, 2, 10).alias("avg_order_value"),
         "clv_to_date",
         "clv_tier",
-        F.datediff("snapshot_date", first).alias("days_since_first_order"),
+        F.datediff("snapshot_date", "__first").alias("days_since_first_order"),
         run_time.cast("timestamp").alias("insert_date"),
     )
 

@@ -108,12 +108,3 @@ def silver_order_options(landed_options: DataFrame) -> DataFrame:
     return latest_per_key(valid, OPTION_KEYS, _descending(OPTION_VERSION_COLUMNS)).select(
         *schemas.SILVER_ORDER_ITEM_OPTIONS.fieldNames()
     )
-
-
-def merge_item_versions(silver_items: DataFrame, typed_increment: DataFrame) -> DataFrame:
-    """Silver rows upserted with a typed increment: each key keeps its newest version.
-
-    Keys are never deleted. Applying the same increment again changes nothing,
-    because the tie rule orders every column.
-    """
-    return current_versions(silver_items.unionByName(typed_increment.select(*silver_items.columns)))

@@ -209,8 +209,8 @@ def publish_clv_snapshot(
     schema = schemas.SERVING["customer_clv_daily"]
     chosen = [F.lit(str(d)).cast("date") for d in days]
     gold_clv = read_gold(spark, lake, "customer_clv_daily")
-    serving_rows = clv.serving_clv_rows(gold_clv, F.lit(run_time).cast("timestamp"))
-    rows = sinks.conform(serving_rows, schema).where(F.col(SNAPSHOT_COLUMN).isin(chosen))
+    serving_rows = clv.serving_clv_rows(gold_clv, F.lit(run_time).cast("timestamp"), days)
+    rows = sinks.conform(serving_rows, schema)
     # Gold is partitioned by day, so this reads only the chosen days.
     with_rows = {
         str(r[0])
