@@ -467,20 +467,38 @@ def orphan_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in the NOT NULL columns of all seven Gold results.
+
+    Silver items and options feed every branch, so each is computed once and
+    written to the checkpoint folder.
+    """
+    items = materialize(_silver_items(spark, data_dir))
+    options = materialize(_silver_options(spark, data_dir))
+    running = clv.running_clv(
+        clv.customer_daily_spend(clv.line_total_revenue(items, clv.option_revenue_per_line(options)))
+    )
+    latest = clv.latest_clv(running)
+    calendar = sales.current_calendar(SourceTables(spark, data_dir).date_dim())
     gold = {
-        "customer_clv_daily": _gold_clv(spark, data_dir),
-        "customer_rfm_segments": _rfm(spark, data_dir),
-        "customer_churn_indicators": _churn(spark, data_dir),
-        "sales_trends_daily": _sales_trends(spark, data_dir),
-        "loyalty_program_comparison": _loyalty(spark, data_dir),
-        "location_performance": _locations(spark, data_dir),
-        "discount_effectiveness": _discounts(spark, data_dir),
+        "customer_clv_daily": clv.customer_clv_daily(running, clv.clv_cutoffs_approx(latest)),
+        "customer_rfm_segments": rfm.customer_rfm_segments(rfm.rfm_scores(rfm.rfm_base(items, AS_OF))),
+        "customer_churn_indicators": churn.customer_churn_indicators(items, AS_OF),
+        "sales_trends_daily": sales.sales_trends_daily(sales.daily_sales(items), calendar),
+        "loyalty_program_comparison": loyalty.loyalty_program_comparison(loyalty.loyalty_customers(items, latest)),
+        "location_performance": location.location_performance(location.location_metrics(items)),
+        "discount_effectiveness": discount.discount_effectiveness(
+            discount.order_revenue(items, discount.discount_flags(options))
+        ),
     }
     return quality.missing_required_keys(gold, schemas.SERVING_REQUIRED)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = _silver_items(spark, data_dir)
+    """Item revenue totals across Silver and three Gold results, plus revenue with options.
+
+    Silver is computed once and written to the checkpoint folder for the five branches.
+    """
+    items = materialize(_silver_items(spark, data_dir))
     options = _silver_options(spark, data_dir)
     flags = discount.discount_flags(options)
     return quality.revenue_reconciliation(
