@@ -30,8 +30,10 @@ from ledgerline.operators import (
     sales,
     silver,
 )
+from ledgerline.functions import parse_utc_time
 from ledgerline.plans import jobs
-from ledgerline.plans.lake import Lake, Landed
+from ledgerline.plans.daily import run_daily
+from ledgerline.plans.lake import Lake, Landed, read_silver_items
 from ledgerline.session import materialize
 from ledgerline.sources import landing, schemas
 from ledgerline.sources.tables import SourceTables
@@ -436,8 +438,6 @@ def merge_incoming_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = silver.type_order_items(incoming)
     jobs.upsert_silver_items(spark, lake, typed)
     jobs.upsert_silver_items(spark, lake, typed)
-    from ledgerline.plans.lake import read_silver_items
-
     return read_silver_items(spark, lake.silver("order_items"))
 
 
@@ -445,8 +445,6 @@ def lost_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     marks = landing.read_marks(spark, tables.path("extract_marks"))
     mark = landing.stored_mark(marks, "order_items")
-    from ledgerline.functions import parse_utc_time
-
     return quality.lost_late_rows(tables.order_items_incoming(), tables.order_items(), parse_utc_time(F.lit(mark)))
 
 
@@ -536,7 +534,6 @@ def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ledgerline.plans.daily import run_daily
-
+    """Runs the whole daily chain in a fresh lake; returns its run log (step, table, rows, seconds)."""
     lake = Lake.fresh(spark, "daily_run")
     return run_daily(spark, data_dir, lake, RUN_STAMP, RUN_TIME, AS_OF)
