@@ -9,6 +9,7 @@ from ledgerline.functions.parsing import (
     parse_utc_time,
     pull_date,
     utc_date,
+    utc_instant,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "parse_utc_time",
     "pull_date",
     "utc_date",
+    "utc_instant",
 ]

@@ -34,6 +34,11 @@ def parse_utc_time(text: Column | str) -> Column:
     return F.when(text.rlike(UTC_TIME_REGEX), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def utc_instant(text: str) -> Column:
+    """A literal UTC date-time such as '2024-07-01 03:00:00' as a timestamp, whatever the session zone."""
+    return F.lit(text + "Z").cast("timestamp")
+
+
 def utc_date(text: Column | str, parsed: Column | None = None) -> Column:
     """UTC calendar day of a valid time text, NULL when the text is not valid.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.functions import utc_instant
 from ledgerline.operators import churn, clv, discount, location, loyalty, rfm, sales, silver
 from ledgerline.plans.lake import (
     SILVER_ITEM_PARTITIONS,
@@ -209,7 +210,7 @@ def publish_clv_snapshot(
     schema = schemas.SERVING["customer_clv_daily"]
     chosen = [F.lit(str(d)).cast("date") for d in days]
     gold_clv = read_gold(spark, lake, "customer_clv_daily")
-    serving_rows = clv.serving_clv_rows(gold_clv, F.lit(run_time).cast("timestamp"), days)
+    serving_rows = clv.serving_clv_rows(gold_clv, utc_instant(run_time), days)
     rows = sinks.conform(serving_rows, schema)
     # Gold is partitioned by day, so this reads only the chosen days.
     with_rows = {

@@ -30,7 +30,7 @@ from ledgerline.operators import (
     sales,
     silver,
 )
-from ledgerline.functions import parse_utc_time
+from ledgerline.functions import parse_utc_time, utc_instant
 from ledgerline.plans import jobs
 from ledgerline.plans.daily import run_daily
 from ledgerline.plans.lake import Lake, Landed, read_silver_items
@@ -40,7 +40,7 @@ from ledgerline.sources.tables import SourceTables
 
 # Reporting date for recency, churn and the serving load.
 AS_OF = dt.date(2024, 6, 30)
-# Stamp and time of the run that lands the next pull and loads serving tables.
+# Stamp and UTC time of the run that lands the next pull and loads serving tables.
 RUN_STAMP = "20240701T030000"
 RUN_TIME = "2024-07-01 03:00:00"
 # Customers whose CLV history is charted.
@@ -170,7 +170,7 @@ def customer_clv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_serving_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv.clv_serving_columns(_running(spark, data_dir), F.lit(RUN_TIME).cast("timestamp"))
+    return clv.clv_serving_columns(_running(spark, data_dir), utc_instant(RUN_TIME))
 
 
 def clv_history(spark: SparkSession, data_dir: str) -> DataFrame:
