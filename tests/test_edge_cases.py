@@ -348,3 +348,16 @@ def test_dedupe_leaves_unique_keys(spark):
     running = _running(spark, [{"order_id": 1}, {"order_id": 1}, {"user_id": "2", "order_id": 2, "lineitem_id": 2}])
     keys = running.groupBy("user_id", "snapshot_date").count()
     assert keys.where(F.col("count") > 1).count() == 0 and running.count() == 2
+
+
+def test_parsing_does_not_depend_on_the_session_time_zone(spark):
+    rows = [{"creation_time_utc": "2024-01-01 23:30:00.000"}]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = _silver(spark, rows).selectExpr("order_date", "unix_timestamp(creation_time_utc) AS t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    utc = _silver(spark, rows).selectExpr("order_date", "unix_timestamp(creation_time_utc) AS t").first()
+    assert west == utc
+    assert utc.order_date == D(2024, 1, 1)
