@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -243,17 +244,20 @@ SERVING_FROM_GOLD = [
 def refresh_serving_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     """Truncate and reload the six other serving tables from Gold, conformed to their declared shape.
 
-    Returns one row per table with the number of rows it now holds.
+    The reloads are independent and write to separate folders, so they are
+    submitted together. Returns one row per table with the number of rows it
+    now holds.
     """
-    counts = []
-    for name in SERVING_FROM_GOLD:
+
+    def reload(name: str) -> DataFrame:
         conformed = sinks.conform(read_gold(spark, lake, name), schemas.SERVING[name])
         sinks.write_table(conformed, lake.serving(name))
-        counts.append(
-            read_serving(spark, lake, name).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows"
-            )
+        return read_serving(spark, lake, name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
         )
+
+    with ThreadPoolExecutor(max_workers=len(SERVING_FROM_GOLD)) as pool:
+        counts = list(pool.map(reload, SERVING_FROM_GOLD))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
