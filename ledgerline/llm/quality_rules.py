@@ -19,7 +19,6 @@ from ledgerline.llm.common import WHITE_SPACE, words_of
 from ledgerline.session import materialize
 
 SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 5
 # Letters, perhaps joined, with at most one closing mark.
 PLAIN_WORD = r"^\p{L}+(['\u2019-]\p{L}+)*[.,;:!?)]?$"
@@ -79,17 +78,15 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
 
 def measure(docs: DataFrame) -> DataFrame:
     """The figures that the rules judge, one row per document. A null text counts as empty."""
-    kept_words = F.transform(F.split("text", "\n"), lambda line: F.trim(F.lit(SPACES), line))
     split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
         "text",
         words_of(F.col("text")).alias("words"),
-        F.zip_with(F.split("text", "\n"), kept_words, lambda line, inner: F.when(inner != "", line)).alias("lines"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     starts = F.sequence(F.lit(1), F.size("words") - (WINDOW - 1))
     hashes = F.transform(starts, lambda at: F.xxhash64(*[F.get("words", at + (k - 1)) for k in range(WINDOW)]))
     windows = F.when(F.size("words") >= WINDOW, hashes).otherwise(F.array().cast("array<bigint>"))
-    lines = F.array_compact("lines")
 
     def count_of(chars: str) -> Column:
         return F.length(F.regexp_replace("text", f"[^{chars}]+", ""))
@@ -99,8 +96,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         count_of(SYMBOLS).cast("long").alias("n_symbols"),
-        F.size(lines).alias("n_lines"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         count_of("A-Z").alias("n_capitals"),
         count_of("!").alias("n_shouts"),
         F.size(F.filter("words", lambda word: word.rlike(PLAIN_WORD))).alias("n_plain_words"),
