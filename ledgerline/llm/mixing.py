@@ -52,7 +52,12 @@ def schedule(shares: dict[str, int]) -> list[tuple[str, int]]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, flatness: float = 0.7, block_chars: int = 65536, period: int = PERIOD
+    docs: DataFrame,
+    weights: dict[str, float] | None = None,
+    flatness: float = 0.7,
+    block_chars: int = 65536,
+    period: int = PERIOD,
+    size: str | None = None,
 ) -> DataFrame:
     """Each document's place in the mix: ``document`` (the row of ``docs``), ``stream``, ``block``, ``slot``, ``place``.
 
@@ -63,12 +68,13 @@ def mix_sources(
     weighs what they weigh together. Every document is placed: once a source runs
     out its later slots stay empty and the others go on in order. A null source
     is a source; a null text has no volume; repeated rows are placed one by one.
-    ``docs`` is read three times, so it should be a table.
+    ``docs`` is read three times, so it should be a table. ``size`` names a column
+    that holds each document's volume, for callers that need no text back.
     """
     # A prefix keeps a null source apart from one of any name.
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    size = F.length(F.coalesce("text", F.lit(""))).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("document"), name.alias("stream"), size.alias("size"), F.col("doc_id").alias("id"))
+    volume = F.coalesce(F.col(size) if size else F.length("text"), F.lit(0)).cast("long")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), name.alias("stream"), volume.alias("size"), F.col("doc_id").alias("id"))
 
     if weights is None:
         weighed = rows.groupBy("stream").agg(F.pow(F.sum("size").cast("double"), F.lit(flatness)).alias("weight"))

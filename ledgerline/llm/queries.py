@@ -41,8 +41,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a mix that lifts small sources."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs).select("document.doc_id", "document.source", "stream", "block", "slot", "place")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", F.length("text").alias("n_chars"))
+    return mixing.mix_sources(docs, size="n_chars").select("document.doc_id", "document.source", "stream", "block", "slot", "place")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
