@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Order times are landed as UTC text in exactly this layout.
-UTC_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+# Order times are landed as UTC text in exactly this layout. (\z also rules out a line end behind the value.)
+UTC_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 UTC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # A plain decimal number: optional minus sign, digits, optional point and digits.
-PLAIN_DECIMAL_REGEX = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_REGEX = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Pull stamps look like 20240701T030000 (UTC).
 PULL_STAMP_FORMAT = "yyyyMMdd'T'HHmmss"
 

@@ -106,20 +106,34 @@ def tier(value: Column, p20: Column, p80: Column) -> Column:
 
 
 def with_tiers(rows: DataFrame, cutoffs: DataFrame, value: str = "clv_to_date") -> DataFrame:
-    """Tag every row against one pair of cutoffs; no rows when there are no cutoffs.
+    """Tag every row against one pair of cutoffs; without cutoffs every row is 'Medium'.
 
     The cutoffs travel as a scalar subquery, evaluated once and shared by both
     comparisons, so no join is needed.
     """
     cut = cutoffs.select(F.struct("p20", "p80")).scalar()
-    return rows.where(cut.isNotNull()).withColumn(
+    return rows.withColumn(
         "clv_tier", tier(F.col(value), cut.getField("p20"), cut.getField("p80"))
     )
 
 
+def tier_changes(latest: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each customer's latest value judged by the cutoffs before and after a run recomputed them.
+
+    ``before`` and ``after`` each hold one row of cutoffs, or none, which makes everyone 'Medium'.
+    """
+    value = latest.select("user_id", F.col("clv_to_date").cast("decimal(38,2)").alias("clv_to_date"))
+    once = with_tiers(value, before).withColumnRenamed("clv_tier", "tier_before")
+    return with_tiers(once, after).withColumnRenamed("clv_tier", "tier_after")
+
+
 def customer_clv_daily(running: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The Gold CLV table: running values in serving types, tagged High, Medium or Low."""
-    tagged = with_tiers(running, cutoffs)
+    """The Gold CLV table: running values in serving types, tagged High, Medium or Low.
+
+    Without cutoffs (no customer has a known value) the table stays empty.
+    """
+    known = cutoffs.select(F.struct("p20", "p80")).scalar().isNotNull()
+    tagged = with_tiers(running.where(known), cutoffs)
     return tagged.select(
         "user_id",
         "snapshot_date",

@@ -54,16 +54,17 @@ def inactivity_histogram(churn: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFr
     bin, and equal values all land in bin 1.
     """
     days = churn.where(F.col("days_since_last_order").isNotNull()).select(
-        F.col("days_since_last_order").cast("double").alias("d")
+        F.col("days_since_last_order").cast("long").alias("d")
     )
     span = days.agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi")).alias("r")).select("r").scalar()
     lo = span.getField("lo")
-    width = (span.getField("hi") - lo) / F.lit(bins)
-    bin_no = F.when(width == 0, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("d") - lo) / width) + 1, F.lit(bins))
-    ).cast("int")
+    total = span.getField("hi") - lo
+    width = total / F.lit(bins)
+    # Whole numbers, so that a value on an edge always opens the higher bin.
+    place = F.floor((F.col("d") - lo) * bins / F.nullif(total, F.lit(0)))
+    bin_no = F.least(F.coalesce(place, F.lit(0)) + 1, F.lit(bins)).cast("int")
     counted = days.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("customer_count"))
-    start = lo + (F.col("bin") - 1).cast("double") * width
+    start = lo.cast("double") + (F.col("bin") - 1).cast("double") * width
     return counted.select("bin", start.alias("bin_start"), (start + width).alias("bin_end"), "customer_count")
 
 

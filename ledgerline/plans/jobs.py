@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,52 +54,57 @@ def build_silver_options(spark: SparkSession, landed: Landed, lake: Lake) -> Dat
 def ensure_silver_items(spark: SparkSession, lake: Lake) -> None:
     """Create an empty Silver item table when there is none yet."""
     path = lake.silver("order_items")
-    try:
-        spark.read.schema(SILVER_ITEMS_STORED).parquet(path).limit(0).collect()
-    except AnalysisException:
+    if not sinks.is_complete(spark, path) and not sinks.exists(spark, path):
         empty = spark.createDataFrame([], SILVER_ITEMS_STORED)
-        empty.write.mode("overwrite").partitionBy(*SILVER_ITEM_PARTITIONS).parquet(path)
+        empty.write.partitionBy(*SILVER_ITEM_PARTITIONS).parquet(path)
 
 
-def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFrame) -> DataFrame:
+def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFrame, step: str | None = None) -> DataFrame:
     """Upsert typed item versions into Silver, rewriting only the partitions they touch.
 
-    The partitions touched are those holding an old version of a changed key
-    and those receiving a winning version. Their new content is written to a
-    staging table first (cutting the lineage to the files about to be
-    replaced), then swapped in by a dynamic partition overwrite. Applying the
-    same increment twice changes nothing.
+    Three tables are staged before Silver changes: the old versions of the
+    increment's keys, the changes, and the new content of the partitions that
+    the changes touch. Silver is read twice, for the old versions and for the
+    rest of those partitions. Last, a dynamic partition overwrite swaps the
+    content in.
+
+    ``step`` names the increment. After a stop, the same step goes on with what
+    it has staged, so it still knows the old versions when Silver has already
+    lost them, and a half-done swap is done again. Without a name the increment
+    is a step of its own; applying it twice changes nothing.
 
     Returns the old and new versions of every key in the increment (column
-    ``version`` is 'old' or 'new'), read back from staging, so callers can
-    refresh only what depends on those rows.
+    ``version`` is 'old' or 'new'), so callers can refresh only what depends on
+    those rows.
     """
-    path = lake.silver("order_items")
+    path, staging = lake.silver("order_items"), lake.state(f"silver_items_staging/{step or uuid.uuid4().hex[:12]}")
     stored = read_silver_items(spark, path, with_partitions=True)
-    increment = silver.current_versions(typed_increment)
-    keys = increment.select(*silver.ITEM_KEYS).distinct()
-    old_versions = stored.join(keys, silver.ITEM_KEYS, "left_semi")
-    winners = with_item_partitions(
-        silver.current_versions(old_versions.drop(*SILVER_ITEM_PARTITIONS).unionByName(increment))
-    )
-    touched = (
-        old_versions.select(*SILVER_ITEM_PARTITIONS)
-        .unionByName(winners.select(*SILVER_ITEM_PARTITIONS))
-        .distinct()
-    )
-    kept = stored.join(touched, SILVER_ITEM_PARTITIONS, "left_semi").join(keys, silver.ITEM_KEYS, "left_anti")
-    staging = lake.state(f"silver_items_staging/{uuid.uuid4().hex[:12]}")
-    changes = old_versions.withColumn("version", F.lit("old")).unionByName(
-        winners.select(*stored.columns).withColumn("version", F.lit("new"))
-    )
-    sinks.write_table(changes, f"{staging}/changes")
-    changed = spark.read.parquet(f"{staging}/changes")
-    sinks.write_table(
-        kept.unionByName(changed.where(F.col("version") == "new").drop("version")), f"{staging}/content"
-    )
-    staged = spark.read.schema(stored.schema).parquet(f"{staging}/content")
-    touched_keys = sinks.partition_keys(touched, SILVER_ITEM_PARTITIONS)
-    sinks.replace_partitions_completely(spark, staged, path, SILVER_ITEM_PARTITIONS, touched_keys)
+
+    def old_versions() -> DataFrame:
+        return stored.join(typed_increment.select(*silver.ITEM_KEYS).distinct(), silver.ITEM_KEYS, "left_semi").select(*stored.columns)
+
+    def changes() -> DataFrame:
+        old = sinks.write_once(spark, f"{staging}/old", old_versions)
+        versions = old.drop(*SILVER_ITEM_PARTITIONS).unionByName(silver.current_versions(typed_increment))
+        winners = with_item_partitions(silver.current_versions(versions))
+        return old.withColumn("version", F.lit("old")).unionByName(winners.withColumn("version", F.lit("new")))
+
+    changed = sinks.write_once(spark, f"{staging}/changes", changes)
+    touched = sinks.partition_keys(changed, SILVER_ITEM_PARTITIONS)
+
+    def content() -> DataFrame:
+        in_reach = F.lit(True)
+        for place, name in enumerate(SILVER_ITEM_PARTITIONS):
+            in_reach = in_reach & F.col(name).isin(sorted({key[place] for key in touched}))
+        kept = (
+            stored.where(in_reach)
+            .join(changed.select(*SILVER_ITEM_PARTITIONS).distinct(), SILVER_ITEM_PARTITIONS, "left_semi")
+            .join(changed.select(*silver.ITEM_KEYS).distinct(), silver.ITEM_KEYS, "left_anti")
+        )
+        return kept.unionByName(changed.where(F.col("version") == "new").drop("version"))
+
+    staged = sinks.write_once(spark, f"{staging}/content", content)
+    sinks.replace_partitions_completely(spark, staged, path, SILVER_ITEM_PARTITIONS, touched)
     return changed
 
 

@@ -43,6 +43,8 @@ AS_OF = dt.date(2024, 6, 30)
 # Stamp and UTC time of the run that lands the next pull and loads serving tables.
 RUN_STAMP = "20240701T030000"
 RUN_TIME = "2024-07-01 03:00:00"
+# Stamp of the run one day later.
+NEXT_RUN_STAMP = "20240702T030000"
 # Customers whose CLV history is charted.
 CLV_HISTORY_USERS = ["0", "1000000001", "1000000002"]
 # Categories chosen in the sales page filter.
@@ -74,11 +76,6 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.latest_clv(_running(spark, data_dir))
 
 
-def _gold_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    running = _running(spark, data_dir)
-    return clv.customer_clv_daily(running, clv.clv_cutoffs_approx(clv.latest_clv(running)))
-
-
 def _rfm(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return rfm.customer_rfm_segments(rfm.rfm_scores(rfm.rfm_base(_silver_items(spark, data_dir), as_of)))
 
@@ -245,21 +242,47 @@ def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.at_risk_customers(_churn(spark, data_dir))
 
 
+def location_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return location.location_weekly_trend(_silver_items(spark, data_dir))
+
+
+def clv_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiers before and after two consecutive runs, each of which lands another pull of items."""
+    tables = SourceTables(spark, data_dir)
+    options = materialize(clv.option_revenue_per_line(_silver_options(spark, data_dir)))
+
+    def latest(landed: DataFrame) -> DataFrame:
+        lines = clv.line_total_revenue(silver.silver_order_items(landed), options)
+        return materialize(clv.latest_clv(clv.running_clv(clv.customer_daily_spend(lines))))
+
+    landed = tables.order_items()
+    before, runs = materialize(clv.clv_cutoffs_exact(latest(landed))), []
+    for stamp, pull in ((RUN_STAMP, tables.order_items_incoming()), (NEXT_RUN_STAMP, tables.order_items_next())):
+        landed = landed.unionByName(pull.withColumn("pulled_at", F.lit(stamp)))
+        current = latest(landed)
+        after = materialize(clv.clv_cutoffs_exact(current))
+        runs.append(clv.tier_changes(current, before, after).select(F.lit(stamp).alias("run_stamp"), "*"))
+        before = after
+    return runs[0].unionByName(runs[1])
+
+
 # Customer view ---------------------------------------------------------------
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest CLV with its exact tier, RFM segment and churn indicators per customer.
 
     All four inputs are one row per customer and come out of aggregates keyed
-    by customer. Silver items feed three of them, so they are computed once
-    and written to the checkpoint folder rather than recomputed per branch.
+    by customer. The Silver columns that three of them need are written to the
+    checkpoint folder once, and so is the latest CLV, from which both the
+    cutoffs and the rows come.
     """
-    items = materialize(_silver_items(spark, data_dir))
+    used = ["user_id", "order_id", "lineitem_id", "order_date", "item_quantity", "line_revenue"]
+    items = materialize(_silver_items(spark, data_dir).select(*used))
     options = _silver_options(spark, data_dir)
     running = clv.running_clv(
         clv.customer_daily_spend(clv.line_total_revenue(items, clv.option_revenue_per_line(options)))
     )
-    latest = clv.latest_clv(running)
+    latest = materialize(clv.latest_clv(running))
     tiers = clv.with_tiers(latest, clv.clv_cutoffs_exact(latest))
     segments = rfm.customer_rfm_segments(rfm.rfm_scores(rfm.rfm_base(items, AS_OF))).select("user_id", "segment")
     risk = churn.customer_churn_indicators(items, AS_OF).select(
@@ -461,7 +484,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_options(_silver_options(spark, data_dir), _silver_items(spark, data_dir))
+    # Cleaning keeps every line, so the landed keys are the current ones.
+    landed_lines = SourceTables(spark, data_dir).order_items().select("order_id", "lineitem_id").distinct()
+    return quality.orphan_options(_silver_options(spark, data_dir), landed_lines)
 
 
 def missing_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,10 @@ class SourceTables:
     def order_items_incoming(self) -> DataFrame:
         return order_items_incoming(self.spark, self.path("order_items_incoming"))
 
+    def order_items_next(self) -> DataFrame:
+        """What the order database returns one day after ``order_items_incoming``."""
+        return order_items_incoming(self.spark, self.path("order_items_next"))
+
     def date_dim(self) -> DataFrame:
         return date_dim(self.spark, self.path("date_dim"))
 

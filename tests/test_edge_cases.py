@@ -122,18 +122,12 @@ def test_running_spend_can_fall_and_is_reported(spark):
     assert clv.clv_decreases(running).count() == 1
 
 
-def test_running_spend_of_three_days(spark):
-    # Running spend for one customer buying 50, 30 and 20.
-    running = _running(
-        spark,
-        [
-            {"order_id": 1, "creation_time_utc": R.at("2024-01-01"), "item_price": "50.00"},
-            {"order_id": 2, "creation_time_utc": R.at("2024-01-02"), "item_price": "30.00"},
-            {"order_id": 3, "creation_time_utc": R.at("2024-01-05"), "item_price": "20.00"},
-        ],
-    )
-    values = [r.clv_to_date for r in running.orderBy("snapshot_date").collect()]
-    assert values == [Decimal("50.00"), Decimal("80.00"), Decimal("100.00")]
+def test_running_spend_adds_up_in_date_order(spark):
+    # Pulled out of order; two orders share a day and one is a comp.
+    days = [("2024-03-09", "8.25"), ("2024-03-01", "19.99"), ("2024-03-09", "-3.00"), ("2024-02-29", "0.01")]
+    rows = [{"order_id": n, "creation_time_utc": R.at(day), "item_price": price} for n, (day, price) in enumerate(days)]
+    values = [(r.clv_to_date, r.order_count_to_date) for r in _running(spark, rows).orderBy("snapshot_date").collect()]
+    assert values == [(Decimal("0.01"), 1), (Decimal("20.00"), 2), (Decimal("25.25"), 4)]
 
 
 def test_undated_spend_enters_every_dated_row(spark):
@@ -148,13 +142,56 @@ def test_undated_spend_enters_every_dated_row(spark):
     assert got == {None: Decimal("5.00"), D(2024, 1, 2): Decimal("15.00")}
 
 
-def test_tiers_of_four_customers(spark):
-    latest = spark.createDataFrame(
-        [(u, D(2024, 1, 1), Decimal(v), 1) for u, v in [("1", "1000"), ("2", "500"), ("3", "100"), ("4", "50")]],
-        "user_id string, snapshot_date date, clv_to_date decimal(38,2), order_count_to_date bigint",
-    )
+def _latest(spark, values):
+    rows = [(user, D(2024, 1, 1), None if value is None else Decimal(value), 1) for user, value in values.items()]
+    return spark.createDataFrame(rows, "user_id string, snapshot_date date, clv_to_date decimal(38,2), order_count_to_date bigint")
+
+
+def test_tiers_at_and_between_the_cutoffs(spark):
+    # Ten known values: the second and the eighth are the cutoffs.
+    latest = _latest(spark, {str(n): f"{n}.50" for n in range(1, 11)} | {"none": None})
     tiers = {r.user_id: r.clv_tier for r in clv.with_tiers(latest, clv.clv_cutoffs_exact(latest)).collect()}
-    assert tiers == {"1": "High", "2": "Medium", "3": "Medium", "4": "Low"}
+    assert [tiers[str(n)] for n in range(1, 11)] == ["Low"] * 2 + ["Medium"] * 5 + ["High"] * 3
+    assert tiers["none"] == "Medium"
+
+
+def test_equal_cutoffs_make_everyone_high(spark):
+    latest = _latest(spark, {"a": "7.00", "b": "7.00", "c": "7.00"})
+    assert {r.clv_tier for r in clv.with_tiers(latest, clv.clv_cutoffs_exact(latest)).collect()} == {"High"}
+
+
+def test_customers_without_cutoffs_are_medium_but_not_in_gold(spark):
+    latest = _latest(spark, {"a": None, "b": None})
+    assert [r.clv_tier for r in clv.with_tiers(latest, clv.clv_cutoffs_exact(latest)).collect()] == ["Medium"] * 2
+
+
+def test_tier_changes_judge_one_value_twice(spark):
+    latest = _latest(spark, {"a": "5.00", "b": "50.00"})
+    cutoffs = [spark.createDataFrame([(Decimal(low), Decimal(high))], "p20 decimal(38,2), p80 decimal(38,2)") for low, high in (("5", "40"), ("2", "60"))]
+    found = {r.user_id: (r.tier_before, r.tier_after) for r in clv.tier_changes(latest, *cutoffs).collect()}
+    assert found == {"a": ("Low", "Medium"), "b": ("High", "Medium")}
+
+
+def test_values_followed_by_a_line_end_are_not_typed(spark):
+    # Made up: a price and a time with a line end behind them.
+    row = _silver(spark, [{"item_price": "12.49\n", "creation_time_utc": R.at("2024-01-01") + "\n"}]).first()
+    assert row.item_price is None and row.order_date is None
+
+
+def test_histogram_edge_opens_the_higher_bin(spark):
+    churn_rows = spark.createDataFrame([(0,), (33,), (44,)], "days_since_last_order int")
+    assert {r.bin for r in reports.inactivity_histogram(churn_rows).collect()} == {1, 31, 40}
+
+
+def test_weekly_trend_does_not_bridge_gaps(spark):
+    days = {"2024-01-01": "10.00", "2024-01-07": "5.00", "2024-01-08": "20.00", "2024-01-22": "4.00"}
+    rows = [{"order_id": n, "creation_time_utc": R.at(day), "item_price": price} for n, (day, price) in enumerate(days.items())]
+    found = [tuple(r) for r in location.location_weekly_trend(_silver(spark, rows)).orderBy("week_start").collect()]
+    assert [(r[0], *map(str, r[2:])) for r in found] == [
+        (D(2024, 1, 1), "15.00", "None", "None", "None"),
+        (D(2024, 1, 8), "20.00", "15.00", "5.00", "33.33"),
+        (D(2024, 1, 22), "4.00", "None", "None", "None"),
+    ]
 
 
 def test_single_customer_is_high_and_no_rows_without_customers(spark):
