@@ -25,22 +25,17 @@ LEAST_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, does not reject."""
     model = quality_classifier.train(*quality_classifier.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
-    return quality_classifier.with_score(docs, model, "quality_score").where(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    return docs.where(quality_classifier.quality_of(spark, docs["text"], model) >= LEAST_QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=4, bits=4)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return simhash.without_copies(docs, words=4, bits=4)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with labels in place of personal data and of words that disclose it."""
-    found = personal_data.find_personal_data(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans"))
-    text = F.when(F.col("found_spans").isNotNull(), personal_data.redact(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))
-    hidden = docs.join(found, F.col("doc_id") == F.col("found_id"), "left").withColumn("text", text)
-    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal_data.without_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

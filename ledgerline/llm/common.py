@@ -22,6 +22,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
+def text_key(text: Column) -> Column:
+    """A hash that, beside doc_id, tells rows apart where a doc_id repeats. A null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A small table of parameters as a literal inside the plan, so that no file or Python worker is needed."""
     values = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

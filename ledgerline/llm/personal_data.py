@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPAN, spans
+from ledgerline.llm.common import SPAN, spans, text_key
 from ledgerline.session import materialize
 
 # Possessive repeats, and a start only where a run begins or the last match ended, keep long runs linear.
@@ -54,7 +54,7 @@ CHECKS = {
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, the base patterns' ``spans`` by kind and start, and the text around each as ``contexts``."""
+    """``row``, ``doc_id``, ``text_key``, the base patterns' ``spans`` by kind and start, and the text around each as ``contexts``."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     hits = rows.withColumns({f"{kind}_hits": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for kind, p in PATTERNS.items()})
     found = [spans(kind, F.col("text"), F.col(f"{kind}_hits"), p, CHECKS[kind]) for kind, p in PATTERNS.items()]
@@ -65,7 +65,7 @@ def base_spans(docs: DataFrame) -> DataFrame:
         text = F.substr(F.col("text"), start + 1, span["end"] + NEARBY - start)
         return F.struct(F.xxhash64(F.lower(span["value"])).alias("entity"), start.alias("at"), text.alias("around"))
 
-    return spanned.select("row", "doc_id", "spans", F.transform("spans", around).alias("contexts"))
+    return spanned.select("row", "doc_id", text_key(F.col("text")).alias("text_key"), "spans", F.transform("spans", around).alias("contexts"))
 
 
 def _terms(found: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, share: float, mentions:
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.9, mentions: int = 3) -> DataFrame:
-    """``doc_id`` and ``spans`` (kind, start, end, value; code points, end exclusive) of every document.
+    """``doc_id``, ``text_key`` and ``spans`` (kind, start, end, value; code points, end exclusive) of every document.
 
     Base kinds come first, in order of kind and start, then ``name`` and ``term``
     spans: words near an entity that disclose it. A document without base
@@ -107,7 +107,15 @@ def find_personal_data(docs: DataFrame, share: float = 0.9, mentions: int = 3) -
     disclosed = terms.join(disclosing_terms(docs, terms, share, mentions), ["entity", "term"])
     added = disclosed.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(kind, "start", "end", F.col("term").alias("value")))).alias("added"))
     none = F.array().cast(f"array<{SPAN}>")
-    return found.join(added, "row", "left").select("doc_id", F.concat("spans", F.coalesce("added", none)).alias("spans"))
+    return found.join(added, "row", "left").select("doc_id", "text_key", F.concat("spans", F.coalesce("added", none)).alias("spans"))
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs``, with labels in place of what gives a person away. A null text stays null."""
+    found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
+    same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (text_key(docs["text"]) == found["text_key"])
+    hidden = F.when(found["spans"].isNotNull(), redact(docs["text"], found["spans"])).otherwise(docs["text"])
+    return docs.join(found, same_row, "left").select(*[hidden.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def redact(text: Column, found: Column) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
@@ -98,16 +98,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = 4000, l
     return [row.text for row in found], [row.label for row in found]
 
 
-def with_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
-    """Add each document's probability of good quality, from 0 to 1, as column ``name``.
+def quality_of(spark: SparkSession, text: Column, model: QualityModel) -> Column:
+    """The probability, from 0 to 1, that a text is good.
 
-    Every document is scored whole; a null text scores like an empty one.
+    Every text is scored whole; a null text scores like an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             yield pd.Series([shared.value.score(text) for text in part], dtype="float64")
 
-    return docs.withColumn(name, scored("text"))
+    return scored(text)

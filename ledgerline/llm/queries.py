@@ -11,6 +11,8 @@ from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_
 from ledgerline.llm.common import read_table, written
 from ledgerline.session import materialize
 
+# The one string that the byte-level vocabulary's own tokenizer turns into a single token wherever it stands.
+CONTROL = "<|endoftext|>"
 SHARDS = [f"shard-{number:02d}" for number in range(64)]
 
 
@@ -35,7 +37,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled documents that are not held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = quality_classifier.train(*quality_classifier.labelled_sample(docs, labels.where(~_held_out("doc_id"))))
-    scored = quality_classifier.with_score(docs.select("doc_id", "text"), model)
+    scored = docs.select("doc_id", quality_classifier.quality_of(spark, F.col("text"), model).alias("score"))
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -70,7 +72,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 1024 tokens."""
-    pieces = materialize(tokens.token_pieces(read_table(spark, folder, "documents"), ranks_file()))
+    pieces = materialize(tokens.token_pieces(read_table(spark, folder, "documents"), ranks_file(), control=CONTROL))
     summed = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return packing.pack(summed)
 

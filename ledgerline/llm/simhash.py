@@ -17,9 +17,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.common import text_key
 from ledgerline.llm.components import connected_components
 from ledgerline.session import materialize
 
@@ -49,16 +50,16 @@ def fingerprint(text: str | None, words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long with the fingerprint's bits) of each document."""
+    """``doc_id``, ``text_key`` and ``fingerprint`` (a signed long with the fingerprint's bits) of each document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), words) for text in batch["text"]]
             signed = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], signed], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], signed], ["doc_id", "text_key", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
+    return rows.mapInArrow(hashed, "doc_id long, text_key long, fingerprint long")
 
 
 def _syndromes(patterns: np.ndarray) -> np.ndarray:
@@ -179,15 +180,40 @@ def _links_of_cell(ids: np.ndarray, prints: np.ndarray, home: np.ndarray, bits:
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``: the smallest doc_id reachable through links.
+    """``doc_id``, ``text_key``, ``fingerprint``, ``group`` and ``component_id``: the smallest doc_id reachable through links.
 
     Fingerprints that differ in at most ``bits`` bits are linked. Texts without
-    words have fingerprint zero and are linked like any others. Repeated rows
-    each give a row. Rows without a doc_id link nothing and take the component of
-    their fingerprint. Other columns of ``docs`` are ignored.
+    words have fingerprint zero and are linked like any others. ``group`` is the
+    smallest linked fingerprint, so it is known even if no row of a group has a
+    doc_id; ``component_id`` is null then. Repeated rows each give a row. Other
+    columns of ``docs`` are ignored.
     """
     hashed = materialize(fingerprints(docs, words))
-    points = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    components = connected_components(near_links(points.where("id is not null"), bits))
-    named = points.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    points = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    components = connected_components(near_links(points.select(F.col("fingerprint").alias("id"), "fingerprint"), bits))
+    grouped = points.join(components, F.col("fingerprint") == F.col("id"), "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+    named = grouped.select("fingerprint", "group").join(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
+    return hashed.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "group", "component_id")
+
+
+def without_copies(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group of near copies: the one with the smallest doc_id.
+
+    If that doc_id repeats within the group, or no row there has one, any one of
+    those rows stays. ``docs`` is read twice.
+    """
+    groups = materialize(near_duplicates(docs, words, bits))
+    first = groups.where("doc_id <=> component_id")
+    repeated = materialize(first.groupBy("group").agg(F.min(F.struct("text_key", "doc_id")).alias("kept"), F.count("*").alias("times")).where("times > 1"))
+    gone = groups.where("not (doc_id <=> component_id)").select("doc_id", "text_key")
+
+    def same_row(keys: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (text_key(docs["text"]) == keys["text_key"])
+
+    if repeated.isEmpty():
+        return docs.join(gone, same_row(gone), "left_anti")
+    # Repeated rows are taken out with the copies, and one of each comes back.
+    gone = gone.unionByName(first.join(repeated, "group", "left_semi").select("doc_id", "text_key"))
+    chosen = repeated.select("kept.*")
+    one_each = docs.join(chosen, same_row(chosen), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(gone, same_row(gone), "left_anti").unionByName(one_each)

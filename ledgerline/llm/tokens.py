@@ -21,25 +21,37 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """Byte-level BPE from a file of base64 tokens and their ranks. Control strings in a text are ordinary text."""
+def encoder(ranks_file: str, control: str | None = None) -> Callable[[str], list[int]]:
+    """Byte-level BPE from a file of base64 tokens and their ranks.
+
+    ``control`` is a string that becomes one token, numbered after all others,
+    wherever a text holds it. Without it, every text is ordinary text.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    spaced, single = (tiktoken.Encoding(name, pat_str=cuts, mergeable_ranks=ranks, special_tokens={}) for name, cuts in (("spaced", SPACED), ("single", SINGLE)))
+    special = {control: max(ranks.values()) + 1} if control else {}
+    spaced, single = (tiktoken.Encoding(name, pat_str=cuts, mergeable_ranks=ranks, special_tokens=special) for name, cuts in (("spaced", SPACED), ("single", SINGLE)))
     run = re.compile(r"\s\s")
-    return lambda text: (spaced if run.search(text) else single).encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        encoding = spaced if run.search(text) else single
+        return encoding.encode(text, allowed_special="all") if control and control in text else encoding.encode_ordinary(text)
+
+    return encode
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, control: str | None = None) -> DataFrame:
     """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit) of each piece.
 
     ``end_id`` closes every document; a null or empty text has nothing else.
     Only documents longer than ``capacity`` are cut, so that all pieces but the
-    first are full. ``ranks_file`` must exist on every executor.
+    first are full. ``ranks_file`` must exist on every executor. ``control`` is
+    a string of the vocabulary that is one token wherever a text holds it.
+    Repeated rows each give their pieces; other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file)
+        encode = encoder(ranks_file, control)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -65,7 +65,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_block: int
     compared with its own vec_id, nor with vectors of another length; ties go to
     the smaller vec_id. Vectors that are null or hold nulls take no part, nor do
     rows without a vec_id. Fewer than k candidates are all returned. Scores are
-    exact below 2**53.
+    exact below 2**53. Repeated queries are answered once; repeated vectors are
+    candidates each.
 
     Queries and vectors are dealt into blocks, and each pair of blocks is one
     group, so no task holds more than two blocks.
@@ -76,6 +77,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_block: int
             F.col("vec_id").cast("long").alias("vec_id"), "vector", F.size("vector").alias("dims"), F.pmod(F.hash("vec_id"), F.lit(parts)).alias(part)
         )
 
+    queries = queries.select("vec_id", "vector").distinct()
     query_parts, vector_parts = (max(1, -(-rows.count() // size)) for rows, size in ((queries, query_block), (vectors, vector_block)))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     asked = usable(queries, query_parts, "query_part").withColumn("vector_part", every(vector_parts))

@@ -88,11 +88,26 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts; the number tells the rows apart.
+    copy, other = "one and the same text stands here", "something else entirely that has no copy"
+    texts = [(3, copy, 0), (4, copy, 1), (4, other, 2), (3, copy, 3), (None, copy, 4), (None, "only here without an id", 5), (None, "only here without an id", 6), (8, None, 7), (9, "", 8)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, text_key long")
+    stay = simhash.without_copies(docs)
+    assert stay.columns == docs.columns
+    kept = sorted(r.text_key for r in stay.collect())
+    assert len(kept) == 4 and kept[-2:] in ([5, 7], [6, 7]) and 2 in kept and kept[0] in (0, 2)
+    once = docs.where("text_key in (1, 2, 7, 8)")
+    assert sorted(r.text_key for r in simhash.without_copies(once).collect()) == [1, 2, 7]
+    assert simhash.without_copies(docs.limit(0)).count() == 0
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = quality_classifier.train(*quality_classifier.labelled_sample(docs, labels.where(~held_out)))
-    scored = quality_classifier.with_score(docs, model).join(labels, "doc_id").where(held_out).select("score", "quality").collect()
+    score = quality_classifier.quality_of(spark, docs["text"], model).alias("score")
+    scored = docs.select("doc_id", score).join(labels, "doc_id").where(held_out).select("score", "quality").collect()
     assert sum((row.score >= 0.3) == (row.quality == 1) for row in scored) >= 0.93 * len(scored)
     assert all(row.score >= 0.3 for row in scored if row.quality == 1)
     empty = quality_classifier.train([], [])

@@ -77,6 +77,15 @@ def test_disclosing_words_are_found_and_hidden(spark):
         assert "write to [NAME] at [EMAIL] before" in text
 
 
+def test_hiding_keeps_every_row(spark):
+    # Made-up addresses; doc_id 1 repeats with equal and with different texts.
+    texts = [(1, "write to a@b.example now", "x"), (1, "write to a@b.example now", "y"), (1, "no address", "z"), (None, "c@d.example", "n"), (2, None, "e")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, spans string")
+    hidden = {r.spans: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert hidden == {"x": "write to [EMAIL] now", "y": "write to [EMAIL] now", "z": "no address", "n": "[EMAIL]", "e": None}
+    assert personal_data.without_personal_data(docs).count() == 5
+
+
 def test_rules_tell_junk_from_text(spark):
     # Made up: plain sentences, and the same ones shouted or strewn with symbols.
     plain = " ".join(f"the word{chr(97 + n)} stands beside another plain one" for n in range(9))
