@@ -104,3 +104,23 @@ def customer_churn_indicators(
         spend_change_pct(F.col("recent_spend"), F.col("prior_spend")).alias("spend_change_pct"),
         (days > risk_days).alias("is_at_risk"),
     )
+
+
+def order_gap_trend(gaps: DataFrame) -> DataFrame:
+    """Per customer with two or more gaps: by how many days each gap exceeds the one before, on the whole.
+
+    This is the slope of the least-squares line of the gaps over their numbers,
+    from exact sums. A positive slope means that the customer is slowing down.
+    """
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date")).cast("long")
+    numbered = gaps.where(F.col("user_id").isNotNull() & F.col("gap_days").isNotNull()).withColumn("number", number)
+    sums = numbered.groupBy("user_id").agg(
+        F.count("*").alias("gap_count"),
+        F.sum("number").alias("x"),
+        F.sum("gap_days").alias("y"),
+        F.sum(F.col("number") * F.col("gap_days")).alias("xy"),
+        F.sum(F.col("number") * F.col("number")).alias("xx"),
+    )
+    n = F.col("gap_count")
+    slope = round_ratio(n * F.col("xy") - F.col("x") * F.col("y"), n * F.col("xx") - F.col("x") * F.col("x"), 0, 0, 4, 12)
+    return sums.where(n >= 2).select("user_id", "gap_count", slope.alias("gap_slope"))

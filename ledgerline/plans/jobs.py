@@ -167,14 +167,9 @@ def sales_job(spark: SparkSession, lake: Lake, landed: Landed) -> DataFrame:
 
 
 def latest_clv_from_gold(gold_clv: DataFrame) -> DataFrame:
-    """Each customer's latest snapshot, read from the Gold CLV table."""
-    running = gold_clv.select(
-        "user_id",
-        "snapshot_date",
-        F.col("clv_to_date").cast("decimal(38,2)").alias("clv_to_date"),
-        F.col("order_count_to_date").cast("bigint").alias("order_count_to_date"),
-    )
-    return clv.latest_clv(running)
+    """Each customer's CLV on their latest snapshot day; an aggregate, so most rows go before the shuffle."""
+    latest = F.max_by("clv_to_date", "snapshot_date")
+    return gold_clv.where(F.col("snapshot_date").isNotNull()).groupBy("user_id").agg(latest.cast("decimal(38,2)").alias("clv_to_date"))
 
 
 def loyalty_job(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -26,6 +26,7 @@ from ledgerline.operators import (
     loyalty,
     quality,
     reports,
+    retention,
     rfm,
     sales,
     silver,
@@ -212,6 +213,18 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gaps(spark, data_dir)
 
 
+def order_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.order_gap_trend(_gaps(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_cohorts(_silver_items(spark, data_dir), AS_OF)
+
+
+def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount.promotion_results(_silver_items(spark, data_dir), _silver_options(spark, data_dir))
+
+
 def order_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.order_cadence(_gaps(spark, data_dir))
 

@@ -517,7 +517,57 @@ SELECT *, (silver_revenue IS NOT DISTINCT FROM sales_revenue AND silver_revenue
 FROM sums"""
 
 # Query name -> SQL restating its result.
+
+
+def _ten_thousandths(n: str, d: str, dtype: str) -> str:
+    """Round n/d half away from zero to four places, for d > 0."""
+    return f"CAST(sign({n}) * ((20000 * abs(CAST({n} AS HUGEINT)) + {d}) // (2 * {d})) * 0.0001 AS {dtype})"
+
+
+ORDER_GAP_TREND_SQL = _with("order_gaps") + f"""
+, numbered AS (
+    SELECT user_id, gap_days AS y, row_number() OVER (PARTITION BY user_id ORDER BY order_date) AS x
+    FROM order_gaps WHERE user_id IS NOT NULL AND gap_days IS NOT NULL
+), sums AS (
+    SELECT user_id, count(*) AS k, count(*) * sum(x * y) - sum(x) * sum(y) AS n, count(*) * sum(x * x) - sum(x) * sum(x) AS d
+    FROM numbered GROUP BY user_id HAVING count(*) >= 2
+)
+SELECT user_id, k AS gap_count, {_ten_thousandths('n', 'd', 'DECIMAL(12,4)')} AS gap_slope FROM sums"""
+RETENTION_COHORTS_SQL = _with("silver_order_items") + f"""
+, known AS (
+    SELECT user_id, date_trunc('month', order_date) AS month, line_revenue FROM silver_order_items
+    WHERE user_id IS NOT NULL AND order_date <= {AS_OF}
+), cohorts AS (SELECT user_id, min(month) AS cohort FROM known GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort),
+months AS (SELECT cohort, size, unnest(generate_series(cohort, date_trunc('month', {AS_OF}), INTERVAL 1 MONTH)) AS month FROM sizes),
+counted AS (
+    SELECT m.cohort, m.month, m.size, count(DISTINCT k.user_id) AS active, coalesce(sum(k.line_revenue), 0) AS revenue
+    FROM months m LEFT JOIN (SELECT * FROM known JOIN cohorts USING (user_id)) k ON k.cohort = m.cohort AND k.month = m.month
+    GROUP BY ALL
+)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, size AS cohort_size,
+       active AS active_customers, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       {_ten_thousandths('active', 'size', 'DECIMAL(5,4)')} AS retention
+FROM counted"""
+PROMOTION_RESULTS_SQL = _with("silver_order_items", "silver_order_options") + f"""
+, given AS (
+    SELECT o.* FROM silver_order_options o SEMI JOIN silver_order_items i ON o.order_id = i.order_id AND o.lineitem_id = i.lineitem_id
+    WHERE o.option_price < 0
+), discounts AS (
+    SELECT option_group_name AS g, option_name AS o, count(DISTINCT order_id) AS orders, sum(option_price * option_quantity) AS discount
+    FROM given GROUP BY ALL
+), revenues AS (
+    SELECT g, o, sum(line_revenue) AS revenue
+    FROM (SELECT DISTINCT option_group_name AS g, option_name AS o, order_id FROM given) JOIN silver_order_items USING (order_id) GROUP BY ALL
+)
+SELECT d.g AS option_group_name, d.o AS option_name, orders AS order_count, CAST(discount AS DECIMAL(38,2)) AS discount_total,
+       CAST(revenue AS DECIMAL(38,2)) AS order_revenue, {_hundredths('-discount * 1000000', 'revenue * 100', 'DECIMAL(18,2)')} AS discount_pct
+FROM discounts d JOIN revenues r ON d.g IS NOT DISTINCT FROM r.g AND d.o IS NOT DISTINCT FROM r.o"""
+
 ORACLE_SQL: dict[str, str] = {
+    "order_gap_trend": ORDER_GAP_TREND_SQL,
+    "retention_cohorts": RETENTION_COHORTS_SQL,
+    "promotion_results": PROMOTION_RESULTS_SQL,
     "silver_order_items": SILVER_ORDER_ITEMS_SQL,
     "silver_order_options": SILVER_ORDER_OPTIONS_SQL,
     "option_revenue_per_line": OPTION_REVENUE_PER_LINE_SQL,
