@@ -11,69 +11,106 @@ generalised if they look like names and removed otherwise.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPAN, spans, text_key
+from ledgerline.llm.common import SPAN, text_key
 from ledgerline.session import materialize
 
-# Possessive repeats, and a start only where a run begins or the last match ended, keep long runs linear.
+# Possessive repeats, and a start only where a run begins, keep long runs linear.
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "email": re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
+    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 BASE_KINDS = list(PATTERNS)
-BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+EMAIL_HERE, IP_ADDRESS = re.compile(EMAIL), re.compile(rf"{BYTE}(?:\.{BYTE}){{3}}")
 
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}(?=[^\p{L}\p{N}])"
+LETTERS_OR_DIGITS = re.compile(r"[^\W_]{4,}")
 NEARBY = 80  # characters on either side of an entity
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "name": "[NAME]", "term": ""}
 
-
-def _digits(hit: Column) -> Column:
-    return F.regexp_replace(hit, "[^0-9]", "")
-
-
-def _passes_luhn(digits: Column) -> Column:
-    def add(total: Column, at: Column) -> Column:
-        digit = F.substr(digits, F.length(digits) - at, F.lit(1)).cast("int")
-        doubled = F.when(at % 2 == 1, 2 * digit - F.when(digit > 4, 9).otherwise(0)).otherwise(digit)
-        return total + doubled
-
-    return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10 == 0
-
-
-CHECKS = {
-    "email": lambda hit: F.lit(True),
-    "ip": lambda hit: hit.rlike(rf"^{BYTE}(\.{BYTE}){{3}}$"),
-    "card": lambda hit: F.length(_digits(hit)).between(13, 19) & _passes_luhn(_digits(hit)),
-    "phone": lambda hit: F.length(_digits(hit)).between(9, 15),
-}
+TERMS = "array<struct<term:string,start:int,end:int>>"
+FOUND = f"doc_id long, text_key long, spans array<{SPAN}>, contexts array<struct<entity:string,around:string,terms:{TERMS}>>"
+PLACE = [("start", pa.int32()), ("end", pa.int32())]
+SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), *PLACE, ("value", pa.string())]))
+CONTEXTS_TYPE = pa.list_(pa.struct([("entity", pa.string()), ("around", pa.string()), ("terms", pa.list_(pa.struct([("term", pa.string()), *PLACE])))]))
+
+
+def _passes_luhn(digits: str) -> bool:
+    doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
+    return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
+
+
+def _holds(kind: str, hit: str) -> bool:
+    """Whether a match of a base pattern is what it looks like."""
+    if kind == "email":
+        return True
+    if kind == "ip":
+        return IP_ADDRESS.fullmatch(hit) is not None
+    digits = re.sub("[^0-9]", "", hit)
+    return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """A pattern's matches from left to right."""
+    if kind != "email":
+        yield from PATTERNS[kind].finditer(text)
+        return
+    at = 0
+    # An address may begin right where the last one ended, in the middle of a run.
+    while "@" in text and (hit := EMAIL_HERE.match(text, at) or PATTERNS[kind].search(text, at)):
+        yield hit
+        at = hit.end()
+
+
+def spans_of(text: str) -> list[tuple[str, int, int, str]]:
+    """Kind, start, end and value of the personal data in a text, by kind and start."""
+    return [(kind, hit.start(), hit.end(), hit[0]) for kind in PATTERNS for hit in _matches(kind, text) if _holds(kind, hit[0])]
+
+
+def contexts_of(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, str, list[tuple[str, int, int]]]]:
+    """For each span: its value, the text around it, and the words there that no span covers."""
+    # Digits in place of all spans, so that no word reaches into one.
+    parts, at = [], 0
+    for _, start, end, _ in sorted(found, key=lambda span: span[1:3]):
+        parts += [text[at:start], "0" * (end - max(at, start))]
+        at = max(at, end)
+    covered, contexts = "".join([*parts, text[at:]]), []
+    for _, start, end, value in found:
+        low, high = max(start - NEARBY, 0), min(end + NEARBY, len(text))
+        # A word cut off by the edge of the stretch does not count.
+        words = [w for w in LETTERS_OR_DIGITS.finditer(covered, low, high) if w[0].isalpha() and low < w.start() and w.end() < high]
+        contexts.append((value.lower(), text[low:high], [(w[0], w.start(), w.end()) for w in words]))
+    return contexts
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``text_key``, the base patterns' ``spans`` by kind and start, and the text around each as ``contexts``."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    hits = rows.withColumns({f"{kind}_hits": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for kind, p in PATTERNS.items()})
-    found = [spans(kind, F.col("text"), F.col(f"{kind}_hits"), p, CHECKS[kind]) for kind, p in PATTERNS.items()]
-    spanned = hits.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.concat(*found).alias("spans"))
+    """``row``, ``doc_id``, ``text_key``, the base patterns' ``spans`` by kind and start, and the words around each as ``contexts``."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
 
-    def around(span: Column) -> Column:
-        start = F.greatest(span["start"] - NEARBY, F.lit(0))
-        text = F.substr(F.col("text"), start + 1, span["end"] + NEARBY - start)
-        return F.struct(F.xxhash64(F.lower(span["value"])).alias("entity"), start.alias("at"), text.alias("around"))
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() or "" for text in batch["text"]]
+            found = [spans_of(text) for text in texts]
+            around = [contexts_of(text, spans) if spans else [] for text, spans in zip(texts, found)]
+            columns = [batch["doc_id"], batch["text_key"], pa.array(found, SPANS_TYPE), pa.array(around, CONTEXTS_TYPE)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "spans", "contexts"])
 
-    return spanned.select("row", "doc_id", text_key(F.col("text")).alias("text_key"), "spans", F.transform("spans", around).alias("contexts"))
+    return rows.mapInArrow(searched, FOUND).select(F.monotonically_increasing_id().alias("row"), "*")
 
 
 def _terms(found: DataFrame) -> DataFrame:
     """One row for each word near an entity: ``row``, ``entity``, ``mention``, ``term``, ``start``, ``end``."""
-    near = found.select("row", "spans", F.inline("contexts")).withColumn("hits", F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))
-    words = near.select("row", "spans", "entity", "at", F.xxhash64("around").alias("mention"), F.explode(spans("term", F.col("around"), F.col("hits"), TERM, lambda _: F.lit(True))).alias("word"))
-    placed = words.select("row", "spans", "entity", "mention", F.col("word.value").alias("term"), (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.end")).alias("end"))
-    return placed.where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))).drop("spans")
+    near = found.select("row", F.inline("contexts"))
+    return near.select("row", F.xxhash64("entity").alias("entity"), F.xxhash64("around").alias("mention"), F.inline("terms"))
 
 
 def disclosing_terms(docs: DataFrame, terms: DataFrame, share: float, mentions: int) -> DataFrame:

@@ -20,8 +20,8 @@ from ledgerline.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-# Letters, perhaps joined, with at most one closing mark.
-PLAIN_WORD = r"^\p{L}+(['\u2019-]\p{L}+)*[.,;:!?)]?$"
+# Letters, perhaps joined, with at most one closing mark. Possessive repeats keep very long words off the stack.
+PLAIN_WORD = r"^\p{L}++(?:['\u2019-]\p{L}++)*+[.,;:!?)]?$"
 
 
 def _share(part: str, whole: str) -> Column:

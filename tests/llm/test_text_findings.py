@@ -99,6 +99,16 @@ def test_rules_tell_junk_from_text(spark):
     assert good <= kept
 
 
+def test_very_long_texts(spark):
+    # Made up: one endless word, number, address, and thousands of findings in one text.
+    texts = ["a-" * 200_000 + "a", "1 " * 200_000, "a@b" + ".c" * 200_000, "+1" + " 2" * 100_000, "10.20.30.40, " * 5_000, "token=" * 50_000]
+    docs = spark.createDataFrame([(number, text, "made up") for number, text in enumerate(texts)], "doc_id long, text string, source string")
+    assert {row.doc_id: row.n_words for row in quality_rules.judge_quality(docs).collect()} == {n: len(text.split()) for n, text in enumerate(texts)}
+    hidden = {row.doc_id: row.text for row in personal_data.without_personal_data(docs).collect()}
+    assert hidden == {**dict(enumerate(texts)), 2: "[EMAIL]", 4: "[IP], " * 5_000}
+    assert {row.doc_id: len(row.secrets) for row in secrets.find_secrets(docs).collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert secrets.find_secrets(docs).count() == 0
