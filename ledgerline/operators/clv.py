@@ -192,6 +192,26 @@ def serving_clv_rows(gold_clv: DataFrame, run_time: Column, days: Sequence | Non
     )
 
 
+def changed_days(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Days on which the published serving rows no longer match the current ones.
+
+    One row per such day: ``row_count`` rows now, and ``changed_rows`` customers
+    with a row on one side only or with a different figure. Tiers and load
+    times are no figures: every run recomputes them.
+    """
+    keys = ["user_id", "snapshot_date"]
+    figures = F.struct(*[c for c in current.columns if c not in {*keys, "clv_tier", "insert_date"}])
+    was = published.select(F.col("user_id").alias("old_user"), F.col("snapshot_date").alias("old_day"), figures.alias("was"))
+    now = current.where(F.col("snapshot_date").isNotNull()).select(*keys, figures.alias("now"))
+    same_row = F.col("user_id").eqNullSafe(F.col("old_user")) & (F.col("snapshot_date") == F.col("old_day"))
+    return (
+        now.join(was, same_row, "full")
+        .groupBy(F.coalesce("snapshot_date", "old_day").alias("snapshot_date"))
+        .agg(F.count("now").alias("row_count"), F.count_if(~F.col("now").eqNullSafe(F.col("was"))).alias("changed_rows"))
+        .where("changed_rows > 0")
+    )
+
+
 def clv_history(running: DataFrame, user_ids: Sequence[str]) -> DataFrame:
     """How the chosen customers' value evolved, one row per dated snapshot."""
     return running.where(

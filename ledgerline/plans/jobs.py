@@ -138,12 +138,16 @@ def running_clv_from_silver(items: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def clv_job(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Daily CLV from the Silver tables of the lake."""
+    return write_clv(spark, lake, *_silver(spark, lake))
+
+
+def write_clv(spark: SparkSession, lake: Lake, items: DataFrame, options: DataFrame) -> DataFrame:
     """Daily CLV: running values tagged against today's approximate cutoffs.
 
     The running values (one row per customer and order day) are written to
     the checkpoint folder once; the cutoff pass and the tagging both read them.
     """
-    items, options = _silver(spark, lake)
     running = materialize(running_clv_from_silver(items, options))
     cutoffs = clv.clv_cutoffs_approx(clv.latest_clv(running))
     return _write_gold(spark, lake, "customer_clv_daily", clv.customer_clv_daily(running, cutoffs))
@@ -225,6 +229,24 @@ def publish_clv_snapshot(
         sinks.empty_partitions(spark, target, [{SNAPSHOT_COLUMN: d} for d in without_rows], body)
 
 
+def republish_changed_days(spark: SparkSession, lake: Lake, run_time: str) -> DataFrame:
+    """Publish every day of Gold CLV whose figures differ from the serving table; all days the first time.
+
+    An option or a late line can change any old day, and all later days of the
+    same customer. A retry after a failure finds what is still different.
+    Returns the changed days with their numbers of rows and of changed rows.
+    """
+    name = "customer_clv_daily"
+    current = sinks.conform(clv.serving_clv_rows(read_gold(spark, lake, name), utc_instant(run_time)), schemas.SERVING[name])
+    is_published = sinks.exists(spark, lake.serving(name))
+    published = read_serving(spark, lake, name) if is_published else spark.createDataFrame([], schemas.SERVING[name])
+    changed = materialize(clv.changed_days(published, current))
+    days = [row.snapshot_date for row in changed.select("snapshot_date").collect()]  # one per calendar day
+    if days:
+        publish_clv_snapshot(spark, lake, days, run_time)
+    return changed
+
+
 def read_serving(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     schema = schemas.SERVING[name]
     return spark.read.schema(schema).parquet(lake.serving(name)).select(*schema.fieldNames())
@@ -245,14 +267,16 @@ def refresh_serving_tables(spark: SparkSession, lake: Lake) -> DataFrame:
 
     The reloads are independent and write to separate folders, so they are
     submitted together. Returns one row per table with the number of rows it
-    now holds.
+    now holds and its columns as written.
     """
 
     def reload(name: str) -> DataFrame:
         conformed = sinks.conform(read_gold(spark, lake, name), schemas.SERVING[name])
         sinks.write_table(conformed, lake.serving(name))
-        return read_serving(spark, lake, name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
+        written = spark.read.parquet(lake.serving(name))
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in written.schema)
+        return written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(columns).alias("column_list")
         )
 
     with ThreadPoolExecutor(max_workers=len(SERVING_FROM_GOLD)) as pool:

@@ -57,23 +57,31 @@ class Lake:
 
 @dataclass(frozen=True)
 class Landed:
-    """Every landed copy of the source tables: an existing landed folder plus the lake's own pulls."""
+    """Every landed copy of the source tables: an existing landed folder plus the lake's own pulls.
+
+    With ``before``, only pulls whose stamps sort before it, as an earlier run saw them.
+    """
 
     spark: SparkSession
     source_dir: str
     lake: Lake
+    before: str | None = None
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        pulls = read_landed(self.spark, self._paths(name), schema)
+        return pulls if self.before is None else pulls.where(F.col("pulled_at") < self.before)
 
     def _paths(self, name: str) -> list[str]:
         return [table_path(self.source_dir, name), self.lake.bronze(name)]
 
     def order_items(self) -> DataFrame:
-        return read_landed(self.spark, self._paths("order_items"), schemas.BRONZE_ORDER_ITEMS)
+        return self._read("order_items", schemas.BRONZE_ORDER_ITEMS)
 
     def order_item_options(self) -> DataFrame:
-        return read_landed(self.spark, self._paths("order_item_options"), schemas.BRONZE_ORDER_ITEM_OPTIONS)
+        return self._read("order_item_options", schemas.BRONZE_ORDER_ITEM_OPTIONS)
 
     def date_dim(self) -> DataFrame:
-        return read_landed(self.spark, self._paths("date_dim"), schemas.BRONZE_DATE_DIM)
+        return self._read("date_dim", schemas.BRONZE_DATE_DIM)
 
     def marks_paths(self) -> list[str]:
         return [table_path(self.source_dir, "extract_marks"), self.lake.state("extract_marks")]

@@ -22,6 +22,7 @@ from ledgerline.operators import (
     churn,
     clv,
     discount,
+    forecast,
     location,
     loyalty,
     quality,
@@ -46,6 +47,10 @@ RUN_STAMP = "20240701T030000"
 RUN_TIME = "2024-07-01 03:00:00"
 # Stamp of the run one day later.
 NEXT_RUN_STAMP = "20240702T030000"
+# The last publish saw only pulls with stamps before this one.
+LAST_PUBLISH = "20240630"
+# Day at whose end spend is forecast.
+FORECAST_DAY = dt.date(2024, 3, 31)
 # Customers whose CLV history is charted.
 CLV_HISTORY_USERS = ["0", "1000000001", "1000000002"]
 # Categories chosen in the sales page filter.
@@ -325,6 +330,12 @@ def at_risk_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's expected spend over the next 90 days, beside what they then spent."""
+    used = ["user_id", "order_date", "line_revenue"]
+    return forecast.customer_spend_forecast(materialize(_silver_items(spark, data_dir).select(*used)), FORECAST_DAY)
+
+
 # Sales ----------------------------------------------------------------------
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -558,8 +569,18 @@ def publish_clv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_serving(spark, lake, "customer_clv_daily").where(F.col("snapshot_date").isin(chosen))
 
 
+def republish_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes CLV as of the last publish, then again from all pulls; returns the days that changed in between."""
+    lake = Lake.fresh(spark, "republish_changed_days")
+    for landed in (Landed(spark, data_dir, lake, before=LAST_PUBLISH), Landed(spark, data_dir, lake)):
+        options = silver.silver_order_options(landed.order_item_options())
+        jobs.write_clv(spark, lake, silver.silver_order_items(landed.order_items()), options)
+        changed = jobs.republish_changed_days(spark, lake, RUN_TIME)
+    return changed
+
+
 def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds Silver and the six other Gold tables, reloads their serving tables, returns row counts."""
+    """Builds Silver and the six other Gold tables, reloads their serving tables, returns row counts and columns."""
     lake, landed = _silver_lake(spark, data_dir, "refresh_serving_tables")
     jobs.clv_job(spark, lake)
     jobs.rfm_job(spark, lake, AS_OF)
