@@ -44,9 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces, each with its sequence and its place there."""
-    pieces = materialize(tokens.token_pieces(docs, ranks_file()))
-    return packing.pack(pieces)
+    """The documents' token pieces, each with its sequence and its place there. Sequences are numbered along the mix."""
+    # Files keep no order of rows, so the slots are worked out again; they are the same for the same documents.
+    placed = mixing.mix_sources(docs).select("document.doc_id", "document.text", "slot")
+    pieces = materialize(tokens.token_pieces(placed, ranks_file(), order="slot"))
+    return packing.pack_in_order(pieces, "slot")
 
 
 STAGES = [

@@ -11,12 +11,15 @@ corpus, and is applied to the pieces as a join.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from math import gcd
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import literal_table, running_total
+from ledgerline.session import materialize
 
 
 # The share of the fitted repeats that is kept. With more, the pieces left over lack short ones.
@@ -94,14 +97,11 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], in
     return [(pattern, number) for same in by_room.values() for pattern, number in same.items()]
 
 
-def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+PLACES = "length:long,`from`:long,`to`:long,first:long,offset:long"
 
-    Pieces in a sequence follow each other without gaps from offset 0. Other
-    columns are kept. ``pieces`` is read three times, so it should be a written
-    table. Repeated rows are packed one by one.
-    """
-    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
+
+def _places(histogram: dict[int, int], capacity: int) -> tuple[list[dict], int]:
+    """Which ranks of each length go where, and the number of sequences."""
     places, sequences, used = [], 0, defaultdict(int)
     for pattern, number in plan_sequences(histogram, capacity):
         offset = 0
@@ -110,7 +110,18 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             used[length] += number
             offset += length
         sequences += number
-    table = literal_table(pieces.sparkSession, places, "length:long,`from`:long,`to`:long,first:long,offset:long")
+    return places, sequences
+
+
+def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+
+    Pieces in a sequence follow each other without gaps from offset 0. Other
+    columns are kept. ``pieces`` is read three times, so it should be a written
+    table. Repeated rows are packed one by one.
+    """
+    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
+    table = literal_table(pieces.sparkSession, _places(histogram, capacity)[0], PLACES)
 
     rows = pieces.select(F.struct(*pieces.columns).alias("piece"), "length", F.lit(1).alias("one"), F.xxhash64(*pieces.columns).alias("hash"))
     ranked = running_total(rows, "length", "one", ["hash"], "rank")
@@ -119,6 +130,40 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return placed.select("piece.*", (F.col("first") + F.col("rank") - F.col("from")).alias("sequence_id"), "offset")
 
 
+def pack_in_order(pieces: DataFrame, order: str, capacity: int = 1024, shortest: int = 1024, stretches: int = 16) -> DataFrame:
+    """Like ``pack``, with sequences numbered along the whole numbers from 0 in column ``order``, which is dropped.
+
+    The numbers are cut into at most ``stretches`` stretches of equal width, none
+    under ``shortest``. Each is packed on its own, and its sequences follow those of
+    the stretch before. Inside a stretch the sequences of every pattern are spread
+    evenly, so that any run of them is a fair sample of the stretch.
+    """
+    last = pieces.agg(F.coalesce(F.max(order), F.lit(0))).first()[0]
+    stretch = F.floor(F.col(order) / max(shortest, last // stretches + 1))
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for row in pieces.groupBy(stretch.alias("stretch"), "length").count().collect():  # at most ``stretches`` times ``capacity`` rows
+        histograms[row["stretch"]][row["length"]] = row["count"]
+    tables, begun = [literal_table(pieces.sparkSession, [], f"lane:long,{PLACES},begun:long,number:long,step:long")], 0
+    for at, histogram in sorted(histograms.items()):
+        places, number = _places(histogram, capacity)
+        # Steps of about the golden section of the stretch reach every place in it once, neighbours far apart.
+        step = next(n for n in range(max(int(0.618 * number), 1), 2 * number + 1) if gcd(n, number) == 1)
+        fixed = {"begun": begun, "number": number, "step": step}
+        rows = literal_table(pieces.sparkSession, places, PLACES).select((F.lit(at) * (capacity + 1) + F.col("length")).alias("lane"), "*")
+        tables.append(rows.select("*", *[F.lit(value).cast("long").alias(name) for name, value in fixed.items()]))
+        begun += number
+    table = materialize(reduce(DataFrame.unionByName, tables)).drop("length")
+
+    columns = [name for name in pieces.columns if name != order]
+    lane = (stretch * (capacity + 1) + F.col("length")).alias("lane")
+    rows = pieces.select(F.struct(*columns).alias("piece"), lane, F.lit(1).alias("one"), F.xxhash64(*columns).alias("hash"))
+    ranked = running_total(rows, "lane", "one", ["hash"], "rank")
+    fits = (F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to"))
+    placed = ranked.join(F.broadcast(table), (ranked["lane"] == table["lane"]) & fits)
+    turn = (F.col("first") + F.col("rank") - F.col("from")) * F.col("step") % F.col("number")
+    return placed.select("piece.*", (F.col("begun") + turn).alias("sequence_id"), "offset")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id`` and ``ids``, the token ids of a whole sequence, from packed pieces with their ``ids``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -40,28 +40,31 @@ def encoder(ranks_file: str, control: str | None = None) -> Callable[[str], list
     return encode
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, control: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, control: str | None = None, order: str | None = None) -> DataFrame:
     """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit) of each piece.
 
     ``end_id`` closes every document; a null or empty text has nothing else.
     Only documents longer than ``capacity`` are cut, so that all pieces but the
     first are full. ``ranks_file`` must exist on every executor. ``control`` is
     a string of the vocabulary that is one token wherever a text holds it.
-    Repeated rows each give their pieces; other columns are ignored.
+    ``order`` names a column of whole numbers that the pieces keep. Repeated rows
+    each give their pieces; other columns are ignored.
     """
+    kept = [order] if order else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file, control)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, text, *rest in zip(batch["doc_id"].to_pylist(), batch["text"], *[batch[name].to_pylist() for name in kept]):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes(), *rest))
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids"])
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64() for _ in kept])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids", *kept])
 
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(cut, PIECE)
+    rows = docs.selectExpr("cast(doc_id as long) as doc_id", "text", *[f"cast(`{name}` as long) as `{name}`" for name in kept])
+    return rows.mapInArrow(cut, ", ".join([PIECE, *[f"`{name}` long" for name in kept]]))

@@ -89,6 +89,24 @@ def test_packed_pieces_restore_the_documents(spark):
         assert b"".join(row.ids for row in own) == whole[sequence] and len(whole[sequence]) <= 4 * 128
 
 
+def test_sequences_follow_the_mix(spark):
+    # The small source weighs as much as the large one and so runs out a fifth of the way through.
+    sources = ["large"] * 3600 + ["small"] * 400
+    docs = spark.createDataFrame([(n, "x" * (20 + n * 7 % 60), source) for n, source in enumerate(sources)], "doc_id long, text string, source string")
+    placed = mixing.mix_sources(docs, {"large": 1.0, "small": 1.0}, block_chars=500, period=20)
+    pieces = placed.selectExpr("document.doc_id", "document.source", "slot", "length(document.text) as length")
+    rows = packing.pack_in_order(pieces, "slot", capacity=100, shortest=20).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(4000))
+    filled, chars = Counter(), defaultdict(Counter)
+    for row in rows:
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 100 and sorted(filled) == list(range(len(filled)))
+    for row in rows:
+        chars[row.sequence_id * 20 // len(filled)][row.source] += row.length
+    shares = [chars[part]["small"] / chars[part].total() for part in range(20)]
+    assert all(abs(share - 0.5) < 0.1 for share in shares[:3]) and max(shares[5:]) == 0
+
+
 def test_control_string_is_one_token_on_request():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = tokens.encoder(queries.ranks_file(), queries.CONTROL)
