@@ -86,8 +86,8 @@ def contexts_of(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple
     covered, contexts = "".join([*parts, text[at:]]), []
     for _, start, end, value in found:
         low, high = max(start - NEARBY, 0), min(end + NEARBY, len(text))
-        # A word cut off by the edge of the stretch does not count.
-        words = [w for w in LETTERS_OR_DIGITS.finditer(covered, low, high) if w[0].isalpha() and low < w.start() and w.end() < high]
+        # A word cut off by the edge of the stretch does not count. The edges of the text cut nothing off.
+        words = [w for w in LETTERS_OR_DIGITS.finditer(covered, low, high) if w[0].isalpha() and (low < w.start() or low == 0) and (w.end() < high or high == len(text))]
         contexts.append((value.lower(), text[low:high], [(w[0], w.start(), w.end()) for w in words]))
     return contexts
 

@@ -77,6 +77,16 @@ def test_disclosing_words_are_found_and_hidden(spark):
         assert "write to [NAME] at [EMAIL] before" in text
 
 
+@pytest.mark.parametrize("line", ["Quimby jq@example.org asks about {}", "About {} asks jq@example.org Quimby"])
+def test_names_at_the_edge_of_a_text(spark, line):
+    # Made up: a name that is the first or the last word wherever it stands.
+    subjects = ["meeting", "lunch", "report", "travel", "budget"]
+    rows = [(n, line.format(subject)) for n, subject in enumerate(subjects)]
+    rows += [(10 + n, f"About the {subjects[n % 5]} number {n} someone asks again") for n in range(200)]
+    hidden = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10").collect()
+    assert len(hidden) == 5 and all("Quimby" not in row.text and "[NAME]" in row.text for row in hidden)
+
+
 def test_hiding_keeps_every_row(spark):
     # Made-up addresses; doc_id 1 repeats with equal and with different texts.
     texts = [(1, "write to a@b.example now", "x"), (1, "write to a@b.example now", "y"), (1, "no address", "z"), (None, "c@d.example", "n"), (2, None, "e")]
