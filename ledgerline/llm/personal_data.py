@@ -6,7 +6,9 @@ name beside an address, say. How much a word discloses is estimated from the
 corpus. With n(e) mentions of an entity, n(t) documents with a word and n(e, t)
 mentions with the word nearby, the word carries log(N n(e, t) / (n(e) n(t))) of
 the entity's log(N / n(e)) bits. Words that carry more than a set share are
-generalised if they look like names and removed otherwise.
+generalised if they look like names and removed otherwise, in every document and
+wherever they stand: once the corpus ties a name to an address, the name alone
+gives the person away.
 """
 
 from __future__ import annotations
@@ -33,15 +35,15 @@ BASE_KINDS = list(PATTERNS)
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 EMAIL_HERE, IP_ADDRESS = re.compile(EMAIL), re.compile(rf"{BYTE}(?:\.{BYTE}){{3}}")
 
-LETTERS_OR_DIGITS = re.compile(r"[^\W_]{4,}")
-NEARBY = 80  # characters on either side of an entity
+LETTERS_OR_DIGITS, LETTERS = re.compile(r"[^\W_]{2,}"), re.compile(r"[^\W\d_]+")
+LONG = 4  # letters; shorter words count only with a capital, as names have
+NEARBY = 80  # characters on either side of an entity, for the estimate only
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "name": "[NAME]", "term": ""}
 
-TERMS = "array<struct<term:string,start:int,end:int>>"
-FOUND = f"doc_id long, text_key long, spans array<{SPAN}>, contexts array<struct<entity:string,around:string,terms:{TERMS}>>"
-PLACE = [("start", pa.int32()), ("end", pa.int32())]
-SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), *PLACE, ("value", pa.string())]))
-CONTEXTS_TYPE = pa.list_(pa.struct([("entity", pa.string()), ("around", pa.string()), ("terms", pa.list_(pa.struct([("term", pa.string()), *PLACE])))]))
+FOUND = f"doc_id long, text_key long, spans array<{SPAN}>, contexts array<struct<entity:string,around:string,terms:array<string>>>"
+DISCLOSED = f"doc_id long, text_key long, added array<{SPAN}>"
+SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+CONTEXTS_TYPE = pa.list_(pa.struct([("entity", pa.string()), ("around", pa.string()), ("terms", pa.list_(pa.string()))]))
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -76,25 +78,47 @@ def spans_of(text: str) -> list[tuple[str, int, int, str]]:
     return [(kind, hit.start(), hit.end(), hit[0]) for kind in PATTERNS for hit in _matches(kind, text) if _holds(kind, hit[0])]
 
 
-def contexts_of(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, str, list[tuple[str, int, int]]]]:
-    """For each span: its value, the text around it, and the words there that no span covers."""
-    # Digits in place of all spans, so that no word reaches into one.
+def _covered(text: str, found: list[tuple[str, int, int, str]]) -> str:
+    """The text with digits in place of all spans, so that no word reaches into one."""
     parts, at = [], 0
     for _, start, end, _ in sorted(found, key=lambda span: span[1:3]):
         parts += [text[at:start], "0" * (end - max(at, start))]
         at = max(at, end)
-    covered, contexts = "".join([*parts, text[at:]]), []
+    return "".join([*parts, text[at:]])
+
+
+def contexts_of(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, str, list[str]]]:
+    """For each span: its value, the text around it, and the words there that no span covers."""
+    covered, contexts = _covered(text, found), []
     for _, start, end, value in found:
         low, high = max(start - NEARBY, 0), min(end + NEARBY, len(text))
         # A word cut off by the edge of the stretch does not count. The edges of the text cut nothing off.
-        words = [w for w in LETTERS_OR_DIGITS.finditer(covered, low, high) if w[0].isalpha() and (low < w.start() or low == 0) and (w.end() < high or high == len(text))]
-        contexts.append((value.lower(), text[low:high], [(w[0], w.start(), w.end()) for w in words]))
+        words = [w[0] for w in LETTERS_OR_DIGITS.finditer(covered, low, high) if w[0].isalpha() and (low < w.start() or low == 0) and (w.end() < high or high == len(text))]
+        contexts.append((value.lower(), text[low:high], [word for word in words if len(word) >= LONG or word[0].isupper()]))
     return contexts
 
 
+def terms_in(text: str, terms: set[str]) -> list[tuple[str, int, int, str]]:
+    """Kind, start, end and value of every place where one of the words stands in a text outside the base spans."""
+    words = [w for w in LETTERS.finditer(_covered(text, spans_of(text))) if w[0] in terms]
+    return sorted(("name" if w[0][0].isupper() else "term", w.start(), w.end(), w[0]) for w in words)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
+
+
+def _words() -> Column:
+    """One row for each different word of a text."""
+    return F.explode(F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}]+"))).alias("term")
+
+
+def _same_row(left: DataFrame, right: DataFrame) -> Column:
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
+
+
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``text_key``, the base patterns' ``spans`` by kind and start, and the words around each as ``contexts``."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
+    """``doc_id``, ``text_key``, the base patterns' ``spans`` by kind and start, and the words around each as ``contexts``."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,47 +128,59 @@ def base_spans(docs: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], batch["text_key"], pa.array(found, SPANS_TYPE), pa.array(around, CONTEXTS_TYPE)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "spans", "contexts"])
 
-    return rows.mapInArrow(searched, FOUND).select(F.monotonically_increasing_id().alias("row"), "*")
+    return _keyed(docs).mapInArrow(searched, FOUND)
 
 
 def _terms(found: DataFrame) -> DataFrame:
-    """One row for each word near an entity: ``row``, ``entity``, ``mention``, ``term``, ``start``, ``end``."""
-    near = found.select("row", F.inline("contexts"))
-    return near.select("row", F.xxhash64("entity").alias("entity"), F.xxhash64("around").alias("mention"), F.inline("terms"))
+    """One row for each word near an entity: ``entity``, ``mention``, ``term``."""
+    near = found.select(F.inline("contexts"))
+    return near.select(F.xxhash64("entity").alias("entity"), F.xxhash64("around").alias("mention"), F.explode("terms").alias("term"))
 
 
 def disclosing_terms(docs: DataFrame, terms: DataFrame, share: float, mentions: int) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` where the term carries at least ``share`` of the entity's information.
+    """Each ``term`` that carries at least ``share`` of the information of some entity near it.
 
     Copies of a passage count as one mention. ``mentions`` is the least number
     that an estimate may rest on.
     """
     together = terms.select("entity", "term", "mention").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
     entities = terms.select("entity", "mention").distinct().groupBy("entity").agg(F.count("*").alias("entity_count"))
-    in_text = F.explode(F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}]+"))).alias("term")
-    frequency = docs.select(in_text).groupBy("term").agg(F.count("*").alias("term_count"))
+    frequency = docs.select(_words()).groupBy("term").agg(F.count("*").alias("term_count"))
     total = docs.count()
     likely = materialize(together.where(F.col("together") >= mentions))
     counted = likely.join(entities, "entity").join(frequency, "term")
     carried = F.log2(F.lit(total) * F.col("together") / (F.col("entity_count") * F.col("term_count")))
-    return counted.where(carried >= share * F.log2(F.lit(total) / F.col("entity_count"))).select("entity", "term")
+    return counted.where(carried >= share * F.log2(F.lit(total) / F.col("entity_count"))).select("term").distinct()
+
+
+def disclosed_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and the places of all ``terms`` as ``added``, for each different document that has any."""
+    rows = _keyed(docs)
+    held = rows.select("doc_id", "text_key", _words()).join(terms, "term").groupBy("doc_id", "text_key").agg(F.collect_set("term").alias("terms"))
+    held = materialize(held)
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = [terms_in(text.as_py(), set(terms.as_py())) for text, terms in zip(batch["text"], batch["terms"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(added, SPANS_TYPE)], ["doc_id", "text_key", "added"])
+
+    holding = rows.join(held, _same_row(rows, held)).select(rows["doc_id"], rows["text_key"], "text", "terms")
+    return holding.mapInArrow(searched, DISCLOSED).dropDuplicates(["doc_id", "text_key"])
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.9, mentions: int = 3) -> DataFrame:
     """``doc_id``, ``text_key`` and ``spans`` (kind, start, end, value; code points, end exclusive) of every document.
 
     Base kinds come first, in order of kind and start, then ``name`` and ``term``
-    spans: words near an entity that disclose it. A document without base
-    findings has none at all. A null text has no findings; repeated rows each
-    give a row. Other columns of ``docs`` are ignored.
+    spans: every occurrence of words that disclose an entity somewhere in the
+    corpus, also in documents without base findings. A null text has no findings;
+    repeated rows each give a row. Other columns of ``docs`` are ignored.
     """
     found = materialize(base_spans(docs))
-    terms = materialize(_terms(found))
-    kind = F.when(F.col("term").rlike(r"^\p{Lu}"), "name").otherwise("term").alias("kind")
-    disclosed = terms.join(disclosing_terms(docs, terms, share, mentions), ["entity", "term"])
-    added = disclosed.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(kind, "start", "end", F.col("term").alias("value")))).alias("added"))
+    terms = materialize(disclosing_terms(docs, materialize(_terms(found)), share, mentions))
+    added = materialize(disclosed_spans(docs, terms))
     none = F.array().cast(f"array<{SPAN}>")
-    return found.join(added, "row", "left").select("doc_id", "text_key", F.concat("spans", F.coalesce("added", none)).alias("spans"))
+    return found.join(added, _same_row(found, added), "left").select(found["doc_id"], found["text_key"], F.concat("spans", F.coalesce("added", none)).alias("spans"))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

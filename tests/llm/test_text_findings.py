@@ -87,6 +87,17 @@ def test_names_at_the_edge_of_a_text(spark, line):
     assert len(hidden) == 5 and all("Quimby" not in row.text and "[NAME]" in row.text for row in hidden)
 
 
+def test_disclosing_names_are_hidden_everywhere(spark):
+    # Made up: a short name beside an address, again far behind it, and in a text without the address.
+    subjects = ["meeting", "lunch", "report", "travel", "budget"]
+    rows = [(n, f"About {subject} ask Kim at k@example.org " + "and so on " * 30 + "says Kim today") for n, subject in enumerate(subjects)]
+    rows += [(5, "Today Kim is away"), (6, "Today Kimono sales are up")]
+    rows += [(10 + n, f"About the {subjects[n % 5]} ask and so on, number {n} says today at noon") for n in range(400)]
+    hidden = {r.doc_id: r.text for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(hidden[n].count("[NAME]") == 2 and "Kim" not in hidden[n] for n in range(5))
+    assert hidden[5] == "Today [NAME] is away" and hidden[6] == "Today Kimono sales are up"
+
+
 def test_hiding_keeps_every_row(spark):
     # Made-up addresses; doc_id 1 repeats with equal and with different texts.
     texts = [(1, "write to a@b.example now", "x"), (1, "write to a@b.example now", "y"), (1, "no address", "z"), (None, "c@d.example", "n"), (2, None, "e")]
