@@ -3,9 +3,9 @@
 Base patterns find e-mail and IP addresses, card numbers and phone numbers.
 Removing only these can leave words from which the person is still known: a
 name beside an address, say. How much a word discloses is estimated from the
-corpus. With n(e) mentions of an entity, n(t) documents with a word and n(e, t)
-mentions with the word nearby, the word carries log(N n(e, t) / (n(e) n(t))) of
-the entity's log(N / n(e)) bits. Words that carry more than a set share are
+corpus of N different texts. If n(e) of them have an entity, n(t) a word and
+n(e, t) the word near the entity, the word carries log(N n(e, t) / (n(e) n(t)))
+of the entity's log(N / n(e)) bits. Words that carry more than a set share are
 generalised if they look like names and removed otherwise, in every document and
 wherever they stand: once the corpus ties a name to an address, the name alone
 gives the person away.
@@ -132,25 +132,31 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def _terms(found: DataFrame) -> DataFrame:
-    """One row for each word near an entity: ``entity``, ``mention``, ``term``."""
-    near = found.select(F.inline("contexts"))
-    return near.select(F.xxhash64("entity").alias("entity"), F.xxhash64("around").alias("mention"), F.explode("terms").alias("term"))
+    """One row for each mention of an entity and word near it: ``text_key``, ``entity``, ``mention``, ``term``. Without words, ``term`` is null."""
+    near = found.select("text_key", F.inline("contexts"))
+    return near.select("text_key", F.xxhash64("entity").alias("entity"), F.xxhash64("around").alias("mention"), F.explode_outer("terms").alias("term")).distinct()
 
 
-def disclosing_terms(docs: DataFrame, terms: DataFrame, share: float, mentions: int) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, mentions: int) -> DataFrame:
     """Each ``term`` that carries at least ``share`` of the information of some entity near it.
 
-    Copies of a passage count as one mention. ``mentions`` is the least number
-    that an estimate may rest on.
+    All counts are of different texts, so copies of a document change nothing.
+    ``mentions`` is the least number of different surroundings that an estimate may
+    rest on. ``found`` is what ``base_spans`` finds in ``docs``, as a table.
     """
-    together = terms.select("entity", "term", "mention").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    entities = terms.select("entity", "mention").distinct().groupBy("entity").agg(F.count("*").alias("entity_count"))
-    frequency = docs.select(_words()).groupBy("term").agg(F.count("*").alias("term_count"))
-    total = docs.count()
-    likely = materialize(together.where(F.col("together") >= mentions))
+    terms = materialize(_terms(found))
+    together = terms.where("term is not null").groupBy("entity", "term").agg(F.countDistinct("text_key").alias("together"), F.countDistinct("mention").alias("mentions"))
+    entities = terms.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_count"))
+    copied = materialize(found.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    total = found.count() - copied.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()[0]
+    # Each of n copies counts as 1/n, which spares a shuffle of all texts.
+    weighed = _keyed(docs).join(copied, "text_key", "left").select(_words(), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    frequency = weighed.groupBy("term").agg(F.round(F.sum("weight")).alias("term_count"))
+    likely = materialize(together.where(F.col("mentions") >= mentions))
     counted = likely.join(entities, "entity").join(frequency, "term")
     carried = F.log2(F.lit(total) * F.col("together") / (F.col("entity_count") * F.col("term_count")))
-    return counted.where(carried >= share * F.log2(F.lit(total) / F.col("entity_count"))).select("term").distinct()
+    # An entity in every text has no information that a word could carry.
+    return counted.where((carried > 0) & (carried >= share * F.log2(F.lit(total) / F.col("entity_count")))).select("term").distinct()
 
 
 def disclosed_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def find_personal_data(docs: DataFrame, share: float = 0.9, mentions: int = 3) -
     repeated rows each give a row. Other columns of ``docs`` are ignored.
     """
     found = materialize(base_spans(docs))
-    terms = materialize(disclosing_terms(docs, materialize(_terms(found)), share, mentions))
+    terms = materialize(disclosing_terms(docs, found, share, mentions))
     added = materialize(disclosed_spans(docs, terms))
     none = F.array().cast(f"array<{SPAN}>")
     return found.join(added, _same_row(found, added), "left").select(found["doc_id"], found["text_key"], F.concat("spans", F.coalesce("added", none)).alias("spans"))

@@ -98,6 +98,15 @@ def test_disclosing_names_are_hidden_everywhere(spark):
     assert hidden[5] == "Today [NAME] is away" and hidden[6] == "Today Kimono sales are up"
 
 
+def test_copies_do_not_shield_a_name(spark):
+    # Made up: three texts with a name beside an address, each copied many times.
+    subjects = ["meeting", "lunch", "report"]
+    rows = [(n, f"About the {subjects[n % 3]} write to Quimby at jq@example.org today") for n in range(300)]
+    rows += [(1000 + n, f"About the {subjects[n % 3]} write at noon today, number {n}") for n in range(700)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 1000").collect()
+    assert len(found) == 300 and all([s.value for s in row.spans if s.kind == "name"] == ["Quimby"] for row in found)
+
+
 def test_hiding_keeps_every_row(spark):
     # Made-up addresses; doc_id 1 repeats with equal and with different texts.
     texts = [(1, "write to a@b.example now", "x"), (1, "write to a@b.example now", "y"), (1, "no address", "z"), (None, "c@d.example", "n"), (2, None, "e")]
