@@ -39,6 +39,21 @@ def test_mix_places_every_document(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_many_sources_keep_their_weights(spark):
+    shares = mixing.whole_shares({"large": 500.0} | {f"s{n}": 1.0 for n in range(500)})
+    assert abs(shares["large"] - 512) <= 1 and sum(shares.values()) == 1024
+    # 300 sources too small for a slot: one half weighs three times as much as the other.
+    weights = {"large": 600.0} | {f"s{n}": 3.0 if n % 2 else 1.0 for n in range(300)}
+    rows = [(n, 10, f"s{n % 300}") for n in range(30_000)] + [(n, 10, "large") for n in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    placed = mixing.mix_sources(docs, weights, block_chars=1000, period=100, size="size")
+    # By slot 300 no source has run out.
+    first = Counter(row.stream for row in placed.where("slot < 300").select("stream").collect())
+    heavy, light = (sum(first[f"=s{n}"] for n in range(odd, 300, 2)) for odd in (1, 0))
+    assert placed.count() == 60_000
+    assert abs(first["=large"] / first.total() - 0.5) < 0.02 and abs(heavy / light - 3) < 0.3
+
+
 def test_shards_take_equal_turns(spark):
     names = [f"s{n}" for n in range(10)]
     table = sharding.lookup_table(names, 1009)
