@@ -75,11 +75,14 @@ def format_conversations(turns: DataFrame, rows_at_once: int = 256) -> DataFrame
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text
     counts as empty. Turns with equal numbers, repeated rows included, all stay and
-    follow each other by role and text. Rows without a conv_id form a conversation.
-    Other columns are ignored.
+    follow each other by role and text. Nothing ties rows without a conv_id together,
+    so each is a conversation of its own. Other columns are ignored.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    gathered = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversation = F.col("conv_id").cast("long")
+    alone = F.when(conversation.isNull(), F.monotonically_increasing_id())
+    rows = turns.select(conversation.alias("conv_id"), alone.alias("alone"), turn.alias("said"))
+    gathered = rows.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("said")).alias("turns")).drop("alone")
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -155,6 +155,13 @@ def test_conversations_read_back(spark):
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(None, n, "user", f"turn {n}") for n in range(50)] + [(1, n, "user", "x") for n in range(3)], "conv_id long, turn long, role string, text string")
+    found = queries.chat_digests(turns).collect()
+    assert sorted((row.conv_id or 0, row.n_turns) for row in found) == [(0, 1)] * 50 + [(1, 3)]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = f"{data_dir}/sf0.001"
