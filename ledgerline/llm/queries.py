@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, tokens, vector_search
+from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, tokens, vector_search, whitening
 from ledgerline.llm.common import read_table, written
 from ledgerline.session import materialize
 
@@ -25,11 +25,16 @@ def _held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 vectors most like each twentieth vector, by inner products of whole numbers."""
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding without null or non-finite entries, in whole 64ths."""
     usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
-    vectors = read_table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & usable).select("vec_id", whole.alias("vector"))
+    return read_table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & usable).select("vec_id", whole.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like each twentieth vector, by inner products of whole numbers."""
+    vectors = _whole_vectors(spark, folder)
     return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
@@ -77,6 +82,26 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(summed)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components of the different ones, each scaled to unit variance."""
+    vectors = _whole_vectors(spark, folder).withColumn("vector", F.transform("vector", lambda x: x + 1000000))
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, model.explained))
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from the formatted text, and sum up what was read."""
     formatted = chat_format.format_conversations(turns)
