@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, tokens, vector_search, whitening
+from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, tokens, vector_search, whitening
 from ledgerline.llm.common import read_table, written
 from ledgerline.session import materialize
 
@@ -21,6 +21,11 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
@@ -122,6 +127,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer cover each document, and how usual their pairs are."""
+    found = token_alignment.align_documents(read_table(spark, folder, "documents"), ranks_file(), piece_model())
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(materialize(found.withColumn("groups_sha256", digest).drop("groups")))
+
+
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and places of the base patterns, and all findings."""
     found, kinds = personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.BASE_KINDS

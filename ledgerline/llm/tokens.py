@@ -20,6 +20,13 @@ SPACED, SINGLE = CUTS + r"|\s+(?!\S)|\s+", CUTS + r"|\s+"
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks_file: str) -> dict[int, bytes]:
+    """The bytes of each token in a file of base64 tokens and their ranks."""
+    with open(ranks_file, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str, control: str | None = None) -> Callable[[str], list[int]]:
     """Byte-level BPE from a file of base64 tokens and their ranks.
@@ -27,8 +34,7 @@ def encoder(ranks_file: str, control: str | None = None) -> Callable[[str], list
     ``control`` is a string that becomes one token, numbered after all others,
     wherever a text holds it. Without it, every text is ordinary text.
     """
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = {token: rank for rank, token in token_bytes(ranks_file).items()}
     special = {control: max(ranks.values()) + 1} if control else {}
     spaced, single = (tiktoken.Encoding(name, pat_str=cuts, mergeable_ranks=ranks, special_tokens=special) for name, cuts in (("spaced", SPACED), ("single", SINGLE)))
     run = re.compile(r"\s\s")
