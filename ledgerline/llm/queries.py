@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, tokens, vector_search, whitening
+from ledgerline.llm import chat_format, mixing, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, tokens, vector_search, web_archive, whitening
 from ledgerline.llm.common import read_table, written
-from ledgerline.session import materialize
+from ledgerline.session import materialize, shared_folder
 
 # The one string that the byte-level vocabulary's own tokenizer turns into a single token wherever it stands.
 CONTROL = "<|endoftext|>"
@@ -134,6 +135,19 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.count_links(materialize(found.withColumn("groups_sha256", digest).drop("groups")))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page, written to archives and read back: size and digest of its payload, and which page holds it."""
+    pages = web_archive.find_revisits(read_table(spark, folder, "pages"))
+    archives = web_archive.write_archives(pages, f"{shared_folder(spark)}/web-archives-{uuid.uuid4().hex}", captured="2024-06-30T00:00:00Z")
+    return web_archive.read_archives(archives).select(
+        F.expr("try_cast(regexp_extract(record_id, '^urn:x-page:(.+)$', 1) as long)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr("try_cast(regexp_extract(refers_to, '^urn:x-page:(.+)$', 1) as long)").alias("refers_to"),
+    )
+
+
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and places of the base patterns, and all findings."""
     found, kinds = personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.BASE_KINDS
