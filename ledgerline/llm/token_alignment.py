@@ -11,9 +11,10 @@ bytes overlap is linked.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +26,26 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tokens import encoder, token_bytes
 
 PARTS = re.compile(r" (?<=\S )(?=\S)")
-# Aligned parts that a worker remembers at a time, and the length up to which it does.
-REMEMBERED, LONGEST = 100_000, 64
+# Characters of aligned parts that a worker remembers before it lets go of those not seen since.
+REMEMBERED = 1_500_000
 # Documents are gathered in blocks of about this many characters; a block keeps each of its pairs once.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 ALIGNED = (
     "n_a long, n_b long, n_groups long, n_links long, groups string, block string, "
     "links array<int>, times array<int>, pairs array<long>, holders array<long>"
 )
 
-Group = tuple[list[int], list[int]]
-# Token counts, groups, their text and the linked pairs of one part.
-Part = tuple[int, int, int, str, list[int]]
+# Token counts, number of groups, their text and the linked pairs of one part.
+Part = tuple[int, int, int, str, bytes]
 
 
-def common_groups(first: list[int], second: list[int], first_ends: list[int], second_ends: list[int]) -> Iterator[tuple[slice, slice]]:
-    """Slices of both id lists between the byte offsets where tokens of both end."""
+def common_groups(first_ends: list[int], second_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Where both id lists begin and end between the byte offsets at which tokens of both end."""
     at_first, at_second = dict(zip(first_ends, count(1))), dict(zip(second_ends, count(1)))
     one = other = 0
     for end in sorted(at_first.keys() & at_second.keys()):
-        yield slice(one, at_first[end]), slice(other, at_second[end])
+        yield one, at_first[end], other, at_second[end]
         one, other = at_first[end], at_second[end]
 
 
@@ -63,53 +63,64 @@ def linked(first: list[int], second: list[int], first_ends: list[int], second_en
 
 
 @lru_cache(maxsize=2)
-def _piece_bytes(model_file: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
+def _pieces(model_file: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [model.id_to_piece(number) for number in range(model.get_piece_size())]
     return model, [bytes([int(piece[3:5], 16)]) if model.is_byte(number) else piece.replace("▁", " ").encode() for number, piece in enumerate(pieces)]
 
 
 @lru_cache(maxsize=2)
-def part_aligner(ranks_file: str, piece_model: str) -> Callable[[str], Part | None]:
-    """Aligns one part of a text, given without the space before it. None if tokens don't spell the part."""
-    encode, first_bytes = encoder(ranks_file), token_bytes(ranks_file)
-    model, second_bytes = _piece_bytes(piece_model)
-    if any(" " in piece.lstrip(b" ").decode(errors="replace") for piece in second_bytes):
+def part_aligner(ranks_file: str, piece_model: str) -> Callable[[list[str]], list[Part | None]]:
+    """Aligns parts of a text, each given without the space before it. None stands for a part that the tokens don't spell."""
+    encode, (model, second_bytes) = encoder(ranks_file), _pieces(piece_model)
+    first_bytes = token_bytes(ranks_file)
+    if any(b" " in piece.lstrip(b" ") for piece in second_bytes):
         raise ValueError("the piece model has pieces that reach across spaces")
-    known: dict[str, Part | None] = {}
+    first_size, second_size = {token: len(data) for token, data in first_bytes.items()}, list(map(len, second_bytes))
+    digits = list(map(str, range(max(*first_bytes, len(second_bytes)) + 1)))
 
-    def align(part: str) -> Part | None:
-        first, second = encode(" " + part), model.encode(part)
-        one, other = [first_bytes[token] for token in first], [second_bytes[token] for token in second]
-        if not b"".join(one) == b"".join(other) == b" " + part.encode():
+    def align(part: str, second: list[int]) -> Part | None:
+        first, spelled = encode(" " + part), b" " + part.encode()
+        if not b"".join(map(second_bytes.__getitem__, second)) == spelled == b"".join(map(first_bytes.__getitem__, first)):
             return None
-        first_ends, second_ends = list(accumulate(map(len, one))), list(accumulate(map(len, other)))
+        first_ends, second_ends = list(accumulate(map(first_size.__getitem__, first))), list(accumulate(map(second_size.__getitem__, second)))
         texts, pairs = [], []
-        for a, b in common_groups(first, second, first_ends, second_ends):
-            texts.append(",".join(map(str, first[a])) + "|" + ",".join(map(str, second[b])))
-            pairs += [left << 32 | right for left, right in linked(first[a], second[b], first_ends[a], second_ends[b])]
-        return len(first), len(second), len(texts), ";".join(texts), pairs
-
-    def recall(part: str) -> Part | None:
-        if part in known:
-            return known[part]
-        found = align(part)
-        if len(part) <= LONGEST:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[part] = found
+        for one, one_end, other, other_end in common_groups(first_ends, second_ends):
+            if one_end - one == other_end - other == 1:
+                texts.append(f"{digits[first[one]]}|{digits[second[other]]}")
+                pairs.append(first[one] << 32 | second[other])
+            else:
+                a, b = slice(one, one_end), slice(other, other_end)
+                texts.append(",".join(map(digits.__getitem__, first[a])) + "|" + ",".join(map(digits.__getitem__, second[b])))
+                pairs += [left << 32 | right for left, right in linked(first[a], second[b], first_ends[a], second_ends[b])]
+        return len(first), len(second), len(texts), ";".join(texts), array("q", pairs).tobytes()
+
+    recent: dict[str, Part | None] = {}
+    older: dict[str, Part | None] = {}
+    chars = 0
+
+    def recall(parts: list[str]) -> list[Part | None]:
+        nonlocal recent, older, chars
+        asked = {part for part in parts if part not in recent}
+        new = [part for part in asked if part not in older]
+        recent |= {part: older[part] for part in asked if part in older}
+        recent |= {part: align(part, second) for part, second in zip(new, model.encode(new, num_threads=1))}
+        found = list(map(recent.__getitem__, parts))
+        chars += sum(map(len, asked))
+        if chars > REMEMBERED:
+            recent, older, chars = {}, recent, 0
         return found
 
     return recall
 
 
-def align_text(text: str | None, align: Callable[[str], Part | None]) -> tuple[int, int, int, str, np.ndarray]:
+def align_text(text: str | None, align: Callable[[list[str]], list[Part | None]]) -> tuple[int, int, int, str, np.ndarray]:
     """Numbers of tokens of either kind and of groups, the groups as text, and all linked pairs."""
-    parts = [align(part) for part in PARTS.split(text)] if text else [None]
+    parts = align(PARTS.split(text)) if text else [None]
     if None in parts:
         return 0, 0, 0, "", np.empty(0, np.int64)
     firsts, seconds, groups, texts, pairs = zip(*parts)
-    return sum(firsts), sum(seconds), sum(groups), ";".join(texts), np.fromiter(chain.from_iterable(pairs), np.int64)
+    return sum(firsts), sum(seconds), sum(groups), ";".join(texts), np.frombuffer(b"".join(pairs), np.int64)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.ListArray:
