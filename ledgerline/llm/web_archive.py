@@ -285,11 +285,11 @@ def parse_record(record: bytes) -> tuple | None:
     return bare("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-date"), digest, size, bare("warc-refers-to"), payload
 
 
-def read_archives(archives: DataFrame, range_bytes: int = 1 << 23) -> DataFrame:
+def read_archives(archives: DataFrame, range_bytes: int = 1 << 23, task_bytes: int = 1 << 25) -> DataFrame:
     """Every captured page in the archives that column ``path`` names, one row per record (columns as in ``RECORD``).
 
-    Ranges of records are spread over the cluster, so that one large archive is
-    read by many tasks. A task holds one record at a time, beside the rows it passes on.
+    Ranges of records are dealt to tasks of about ``task_bytes`` each, so that one large
+    archive is read by many tasks. A task holds one record at a time, beside the rows it passes on.
     """
 
     def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,5 +315,7 @@ def read_archives(archives: DataFrame, range_bytes: int = 1 << 23) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kind.types)], schema=kind)
 
-    ranges = archives.select("path").mapInArrow(list_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    ranges = materialize(archives.select("path").mapInArrow(list_ranges, "path string, start long, length long"))
+    # The rows are tiny, so adaptive execution would put them all into a few tasks; a number of our own prevents that.
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
