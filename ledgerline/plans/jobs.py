@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerline.functions import utc_instant
 from ledgerline.operators import churn, clv, discount, location, loyalty, rfm, sales, silver
@@ -28,7 +27,7 @@ from ledgerline.plans.lake import (
     with_item_partitions,
 )
 from ledgerline.session import materialize
-from ledgerline.sources import schemas, sinks
+from ledgerline.sources import schemas, sinks, snapshots, versions
 
 GOLD_PARTITIONS = {
     "customer_clv_daily": ["snapshot_date"],
@@ -41,13 +40,13 @@ GOLD_PARTITIONS = {
 def build_silver_items(spark: SparkSession, landed: Landed, lake: Lake) -> DataFrame:
     """Rebuild the Silver item table from every landed pull (a rerun gives the same table)."""
     table = with_item_partitions(silver.silver_order_items(landed.order_items()))
-    sinks.write_partitioned(table, lake.silver("order_items"), SILVER_ITEM_PARTITIONS)
+    versions.replace_table(table, lake.silver("order_items"), SILVER_ITEM_PARTITIONS)
     return read_silver_items(spark, lake.silver("order_items"))
 
 
 def build_silver_options(spark: SparkSession, landed: Landed, lake: Lake) -> DataFrame:
     """Rebuild the Silver option table from the newest option pull."""
-    sinks.write_table(silver.silver_order_options(landed.order_item_options()), lake.silver("order_item_options"))
+    versions.replace_table(silver.silver_order_options(landed.order_item_options()), lake.silver("order_item_options"))
     return read_silver_options(spark, lake.silver("order_item_options"))
 
 
@@ -77,7 +76,8 @@ def upsert_silver_items(spark: SparkSession, lake: Lake, typed_increment: DataFr
     ``version`` is 'old' or 'new'), so callers can refresh only what depends on
     those rows.
     """
-    path, staging = lake.silver("order_items"), lake.state(f"silver_items_staging/{step or uuid.uuid4().hex[:12]}")
+    path = versions.current_folder(spark, lake.silver("order_items"))
+    staging = lake.state(f"silver_items_staging/{step or uuid.uuid4().hex[:12]}")
     stored = read_silver_items(spark, path, with_partitions=True)
 
     def old_versions() -> DataFrame:
@@ -118,17 +118,13 @@ def _silver(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_gold(spark: SparkSession, lake: Lake, name: str, df: DataFrame) -> DataFrame:
-    by = GOLD_PARTITIONS.get(name)
-    if by:
-        sinks.write_partitioned(df, lake.gold(name), by)
-    else:
-        sinks.write_table(df, lake.gold(name))
+    versions.replace_table(df, lake.gold(name), GOLD_PARTITIONS.get(name, ()))
     return read_gold(spark, lake, name, df.schema)
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(lake.gold(name))
+    df = reader.parquet(versions.current_folder(spark, lake.gold(name)))
     return df if schema is None else df.select(*schema.fieldNames())
 
 
@@ -198,58 +194,67 @@ def discount_job(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # Serving -----------------------------------------------------------------
 
-SNAPSHOT_COLUMN = "snapshot_date"
+CLV, DAY = "customer_clv_daily", "snapshot_date"
+# Tiers and load times are no figures: every run recomputes them for all days.
+CLV_FIGURES = [name for name in schemas.SERVING[CLV].fieldNames() if name not in {DAY, "clv_tier", "insert_date"}]
 
 
-def publish_clv_snapshot(
-    spark: SparkSession, lake: Lake, days: Sequence[dt.date], run_time: str
-) -> None:
-    """Replace the chosen days of the serving CLV table with the Gold snapshots of those days.
+def _clv_to_serve(gold_clv: DataFrame, run_time: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Dated Gold rows in the serving table's shape; with ``days``, only the partitions of those days are read."""
+    rows = clv.serving_clv_rows(gold_clv, utc_instant(run_time), days)
+    return sinks.conform(rows, schemas.SERVING[CLV]).where(F.col(DAY).isNotNull())
 
-    Each chosen day is replaced as a whole: days with rows by a dynamic
-    partition overwrite, days without rows by an empty partition. Other days
-    are untouched; a rerun or a retry leaves exactly one copy. Backfill by
+
+def publish_clv_snapshot(spark: SparkSession, lake: Lake, days: Sequence[dt.date], run_time: str) -> int:
+    """Replace the chosen days of the serving CLV table with the Gold snapshots of those days; returns the rows written.
+
+    All chosen days change at once. A day without Gold rows is cleared, other days
+    are untouched, and a rerun or a retry leaves exactly one copy. Backfill by
     passing a range of days.
     """
-    schema = schemas.SERVING["customer_clv_daily"]
-    chosen = [F.lit(str(d)).cast("date") for d in days]
-    gold_clv = read_gold(spark, lake, "customer_clv_daily")
-    serving_rows = clv.serving_clv_rows(gold_clv, utc_instant(run_time), days)
-    rows = sinks.conform(serving_rows, schema)
-    # Gold is partitioned by day, so this reads only the chosen days.
-    with_rows = {
-        str(r[0])
-        for r in gold_clv.where(F.col(SNAPSHOT_COLUMN).isin(chosen)).select(SNAPSHOT_COLUMN).distinct().collect()
-    }
-    target = lake.serving("customer_clv_daily")
-    sinks.replace_partitions(rows, target, [SNAPSHOT_COLUMN])
-    without_rows = sorted({str(d) for d in days} - with_rows)
-    if without_rows:
-        body = StructType([f for f in schema.fields if f.name != SNAPSHOT_COLUMN])
-        sinks.empty_partitions(spark, target, [{SNAPSHOT_COLUMN: d} for d in without_rows], body)
+    if not days:
+        return 0
+    rows = _clv_to_serve(read_gold(spark, lake, CLV), run_time, days)
+    digests = materialize(snapshots.day_digests(rows, DAY, CLV_FIGURES))
+    return snapshots.replace_days(rows, lake.serving(CLV), DAY, days, digests)
+
+
+def _find_changed_days(spark: SparkSession, lake: Lake, gold_clv: DataFrame, run_time: str) -> tuple[list[dt.date], DataFrame]:
+    digests = materialize(snapshots.day_digests(_clv_to_serve(gold_clv, run_time), DAY, CLV_FIGURES))
+    return snapshots.differing_days(snapshots.listed_days(spark, lake.serving(CLV)), digests), digests
+
+
+def publish_changed_days(spark: SparkSession, lake: Lake, run_time: str) -> int:
+    """Replace every day of the serving CLV table whose figures differ from Gold; returns the rows written.
+
+    An option or a late line can change any old day, and all later days of the same
+    customer. The first time, every day is published. Unchanged days keep their tiers.
+    """
+    gold_clv = read_gold(spark, lake, CLV)
+    days, digests = _find_changed_days(spark, lake, gold_clv, run_time)
+    return snapshots.replace_days(_clv_to_serve(gold_clv, run_time, days), lake.serving(CLV), DAY, days, digests) if days else 0
 
 
 def republish_changed_days(spark: SparkSession, lake: Lake, run_time: str) -> DataFrame:
-    """Publish every day of Gold CLV whose figures differ from the serving table; all days the first time.
+    """As :func:`publish_changed_days`, but returns the changed days with their numbers of rows and of changed rows.
 
-    An option or a late line can change any old day, and all later days of the
-    same customer. A retry after a failure finds what is still different.
-    Returns the changed days with their numbers of rows and of changed rows.
+    Old and new rows are compared on those days only.
     """
-    name = "customer_clv_daily"
-    current = sinks.conform(clv.serving_clv_rows(read_gold(spark, lake, name), utc_instant(run_time)), schemas.SERVING[name])
-    is_published = sinks.exists(spark, lake.serving(name))
-    published = read_serving(spark, lake, name) if is_published else spark.createDataFrame([], schemas.SERVING[name])
-    changed = materialize(clv.changed_days(published, current))
-    days = [row.snapshot_date for row in changed.select("snapshot_date").collect()]  # one per calendar day
+    gold_clv = read_gold(spark, lake, CLV)
+    days, digests = _find_changed_days(spark, lake, gold_clv, run_time)
+    rows = _clv_to_serve(gold_clv, run_time, days)
+    published = read_serving(spark, lake, CLV).where(F.col(DAY).isin([F.lit(day) for day in days]))
+    changed = materialize(clv.changed_days(published, rows))
     if days:
-        publish_clv_snapshot(spark, lake, days, run_time)
+        snapshots.replace_days(rows, lake.serving(CLV), DAY, days, digests)
     return changed
 
 
 def read_serving(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    schema = schemas.SERVING[name]
-    return spark.read.schema(schema).parquet(lake.serving(name)).select(*schema.fieldNames())
+    schema, path = schemas.SERVING[name], lake.serving(name)
+    if name == CLV:
+        return snapshots.read_days(spark, path, schema, DAY)
+    return spark.read.schema(schema).parquet(versions.current_folder(spark, path)).select(*schema.fieldNames())
 
 
 SERVING_FROM_GOLD = [
@@ -262,26 +267,23 @@ SERVING_FROM_GOLD = [
 ]
 
 
+def reload_serving_table(spark: SparkSession, lake: Lake, name: str) -> int:
+    """Replace one of the other serving tables by its Gold table in the declared shape; returns the rows written."""
+    return versions.replace_table(sinks.conform(read_gold(spark, lake, name), schemas.SERVING[name]), lake.serving(name))
+
+
 def refresh_serving_tables(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Truncate and reload the six other serving tables from Gold, conformed to their declared shape.
+    """Reload the six other serving tables; returns each one's number of rows and its columns, as written.
 
     The reloads are independent and write to separate folders, so they are
-    submitted together. Returns one row per table with the number of rows it
-    now holds and its columns as written.
+    submitted together.
     """
 
-    def reload(name: str) -> DataFrame:
-        conformed = sinks.conform(read_gold(spark, lake, name), schemas.SERVING[name])
-        sinks.write_table(conformed, lake.serving(name))
-        written = spark.read.parquet(lake.serving(name))
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in written.schema)
-        return written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(columns).alias("column_list")
-        )
+    def reload(name: str) -> tuple[str, int, str]:
+        rows = reload_serving_table(spark, lake, name)
+        written = spark.read.parquet(versions.current_folder(spark, lake.serving(name)))
+        return name, rows, ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in written.schema)
 
     with ThreadPoolExecutor(max_workers=len(SERVING_FROM_GOLD)) as pool:
         counts = list(pool.map(reload, SERVING_FROM_GOLD))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "table_name string, row_count long, column_list string")

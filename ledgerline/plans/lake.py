@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.session import shared_folder
 from ledgerline.sources import schemas
 from ledgerline.sources.tables import read_landed, table_path
+from ledgerline.sources.versions import current_folder
 
 # Silver items are stored by location and order month, so an upsert rewrites
 # only the months it touches. The partition keys are plain-character copies;
@@ -42,6 +43,10 @@ class Lake:
     def bronze(self, name: str) -> str:
         return self.path("bronze", name)
 
+    def late(self, name: str) -> str:
+        """Landed rows that a high-water mark had passed over; they belong to the Bronze table of that name."""
+        return self.path("bronze", f"{name}_late")
+
     def silver(self, name: str) -> str:
         return self.path("silver", name)
 
@@ -72,7 +77,7 @@ class Landed:
         return pulls if self.before is None else pulls.where(F.col("pulled_at") < self.before)
 
     def _paths(self, name: str) -> list[str]:
-        return [table_path(self.source_dir, name), self.lake.bronze(name)]
+        return [table_path(self.source_dir, name), self.lake.bronze(name), self.lake.late(name)]
 
     def order_items(self) -> DataFrame:
         return self._read("order_items", schemas.BRONZE_ORDER_ITEMS)
@@ -108,10 +113,10 @@ SILVER_ITEMS_STORED = StructType(
 
 
 def read_silver_items(spark: SparkSession, path: str, with_partitions: bool = False) -> DataFrame:
-    df = spark.read.schema(SILVER_ITEMS_STORED).parquet(path)
+    df = spark.read.schema(SILVER_ITEMS_STORED).parquet(current_folder(spark, path))
     cols = SILVER_ITEMS_STORED.fieldNames() if with_partitions else schemas.SILVER_ORDER_ITEMS.fieldNames()
     return df.select(*cols)
 
 
 def read_silver_options(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SILVER_ORDER_ITEM_OPTIONS).parquet(path)
+    return spark.read.schema(schemas.SILVER_ORDER_ITEM_OPTIONS).parquet(current_folder(spark, path))

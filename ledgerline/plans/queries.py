@@ -38,7 +38,7 @@ from ledgerline.plans.daily import run_daily
 from ledgerline.plans.lake import Lake, Landed, read_silver_items
 from ledgerline.session import materialize
 from ledgerline.sources import landing, schemas
-from ledgerline.sources.tables import SourceTables
+from ledgerline.sources.tables import SourceTables, read_landed
 
 # Reporting date for recency, churn and the serving load.
 AS_OF = dt.date(2024, 6, 30)
@@ -47,6 +47,7 @@ RUN_STAMP = "20240701T030000"
 RUN_TIME = "2024-07-01 03:00:00"
 # Stamp of the run one day later.
 NEXT_RUN_STAMP = "20240702T030000"
+NEXT_RUN_TIME = "2024-07-02 03:00:00"
 # The last publish saw only pulls with stamps before this one.
 LAST_PUBLISH = "20240630"
 # Day at whose end spend is forecast.
@@ -593,6 +594,39 @@ def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the whole daily chain in a fresh lake; returns its run log (step, table, rows, seconds)."""
+    """Runs the whole daily chain in a fresh lake; returns its log, one row per written table."""
     lake = Lake.fresh(spark, "daily_run")
     return run_daily(spark, data_dir, lake, RUN_STAMP, RUN_TIME, AS_OF)
+
+
+def daily_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a daily run wrote: each table's layer, row count and time taken."""
+    return daily_run(spark, data_dir).select("layer", "table_name", "row_count", "seconds")
+
+
+def extract_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs land what their high-water mark passed over, each after its strict extraction; returns those rows."""
+    lake = Lake.fresh(spark, "extract_late_rows")
+    landed, tables, name = Landed(spark, data_dir, lake), SourceTables(spark, data_dir), "order_items"
+    for stamp, source in ((RUN_STAMP, tables.order_items_incoming()), (NEXT_RUN_STAMP, tables.order_items_next())):
+        marks = landing.read_marks(spark, *landed.marks_paths())
+        landing.extract_and_land(spark, source, marks, lake.bronze(name), lake.state("extract_marks"), stamp)
+        landing.land_late_rows(spark, source, landed.order_items(), lake.late(name), lake.state(f"late/{name}"), silver.ITEM_KEYS, stamp)
+    return read_landed(spark, [lake.late(name)], schemas.BRONZE_ORDER_ITEMS)
+
+
+def consecutive_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving CLV table after each of two daily runs; the newest option pull arrives with the second."""
+    lake, tables = Lake.fresh(spark, "consecutive_daily_runs"), SourceTables(spark, data_dir)
+    options = tables.order_item_options()
+    earlier = options.where(F.col("pulled_at") < options.select(F.max("pulled_at")).scalar())
+    runs = [
+        (RUN_STAMP, RUN_TIME, AS_OF, tables.order_items_incoming(), earlier),
+        (NEXT_RUN_STAMP, NEXT_RUN_TIME, AS_OF + dt.timedelta(days=1), tables.order_items_next(), options),
+    ]
+    served = []
+    for stamp, time, as_of, items, pulls in runs:
+        run_daily(spark, data_dir, lake, stamp, time, as_of, items=items, options=silver.newest_pull(pulls), catch_up=True)
+        table = jobs.read_serving(spark, lake, jobs.CLV).drop("clv_tier", "insert_date")
+        served.append(table.select(F.lit(stamp).alias("run_stamp"), "*"))
+    return served[0].unionByName(served[1])

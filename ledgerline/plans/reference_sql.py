@@ -472,6 +472,22 @@ SELECT user_id, order_id, lineitem_id, restaurant_id, creation_time_utc, item_pr
        is_loyalty, {RUN_STAMP} AS pulled_at
 FROM order_items_incoming
 WHERE {_VALID_TIME.format(c='creation_time_utc')} > strptime({_MARK}, '%Y-%m-%d %H:%M:%S.%g')"""
+_TIME_VALUE = _VALID_TIME.format(c="creation_time_utc")
+_LANDED_KEYS = "SELECT order_id, lineitem_id FROM"
+EXTRACT_LATE_ROWS_SQL = f"""
+WITH first_mark AS (SELECT strptime({_MARK}, '%Y-%m-%d %H:%M:%S.%g') AS mark),
+first_landed AS (SELECT *, {_TIME_VALUE} AS t FROM order_items_incoming WHERE {_TIME_VALUE} > (SELECT mark FROM first_mark)),
+second_mark AS (SELECT coalesce((SELECT max(t) FROM first_landed), mark) AS mark FROM first_mark),
+second_landed AS (SELECT * FROM order_items_next WHERE {_TIME_VALUE} > (SELECT mark FROM second_mark)),
+first_late AS (
+    SELECT * FROM order_items_incoming
+    WHERE (order_id, lineitem_id) NOT IN ({_LANDED_KEYS} order_items UNION {_LANDED_KEYS} first_landed)),
+second_late AS (
+    SELECT * FROM order_items_next
+    WHERE (order_id, lineitem_id) NOT IN (
+        {_LANDED_KEYS} order_items UNION {_LANDED_KEYS} first_landed UNION {_LANDED_KEYS} first_late UNION {_LANDED_KEYS} second_landed))
+SELECT user_id, order_id, lineitem_id, restaurant_id, creation_time_utc, item_price, item_quantity, item_category, is_loyalty, pulled_at
+FROM (SELECT *, '20240701T030000' AS pulled_at FROM first_late UNION ALL BY NAME SELECT *, '20240702T030000' AS pulled_at FROM second_late)"""
 LAND_FULL_SNAPSHOTS_SQL = f"""
 SELECT date_key, year, month, day_of_month, week, day_name, is_weekend, is_holiday, {RUN_STAMP} AS pulled_at
 FROM date_dim WHERE pulled_at = (SELECT max(pulled_at) FROM date_dim)"""
@@ -622,6 +638,7 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_options": ORPHAN_OPTIONS_SQL,
     "lost_late_rows": LOST_LATE_ROWS_SQL,
     "extract_order_items_incremental": EXTRACT_ORDER_ITEMS_INCREMENTAL_SQL,
+    "extract_late_rows": EXTRACT_LATE_ROWS_SQL,
     "land_full_snapshots": LAND_FULL_SNAPSHOTS_SQL,
     "merge_incoming_into_silver": MERGE_INCOMING_INTO_SILVER_SQL,
     "missing_required_keys": MISSING_REQUIRED_KEYS_SQL,

@@ -73,6 +73,10 @@ class SourceTables:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
+    def read(self, name: str) -> DataFrame:
+        """One of the tables below by its name."""
+        return getattr(self, name)()
+
     def order_items(self) -> DataFrame:
         return order_items(self.spark, self.path("order_items"))
 

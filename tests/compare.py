@@ -8,7 +8,7 @@ import decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-LANDED_TABLES = ["order_items", "order_item_options", "order_items_incoming", "date_dim", "extract_marks"]
+LANDED_TABLES = ["order_items", "order_item_options", "order_items_incoming", "order_items_next", "date_dim", "extract_marks"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
