@@ -106,14 +106,10 @@ def measure(docs: DataFrame) -> DataFrame:
     return _with_repeated_words(counted)
 
 
-# Where the fit starts, and the range it stays in. A rule rarely votes against good text. Bad text is bad in
-# different ways, so a rule catches at most half of it, and a vote for a document says less than one against it.
+# Where the fit starts. A rule rarely votes against good text. Bad text is bad in different ways, so one rule
+# catches only part of it. These figures count like PRIOR documents each, which a corpus soon outweighs.
 GOOD_SHARE, ON_GOOD, ON_BAD = 0.9, 0.99, 0.3
-ON_GOOD_RANGE, ON_BAD_RANGE = (0.98, 0.999), (0.1, 0.5)
-
-
-def _within(value: float, limits: tuple[float, float]) -> float:
-    return min(max(value, limits[0]), limits[1])
+PRIOR = 20
 
 
 def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
@@ -134,14 +130,13 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50
             told = [(as_good, number - as_good) for votes, as_good, number in likely if votes[rule] == vote]
             return sum(x for x, _ in told), sum(x for _, x in told)
 
-        good = _within(sum(as_good for _, as_good, _ in likely) / total, (0.5, 0.99))
+        good = (sum(as_good for _, as_good, _ in likely) + PRIOR * GOOD_SHARE) / (total + PRIOR)
         accuracy = []
         for rule in range(rules_in_use):
             (for_good, for_bad), (against_good, against_bad) = votes_of(rule, 1), votes_of(rule, -1)
-            # One made-up vote at the starting accuracy keeps a rule that hardly votes where it was.
-            on_good = (for_good + ON_GOOD) / (for_good + against_good + 1)
-            on_bad = (against_bad + ON_BAD) / (for_bad + against_bad + 1)
-            accuracy.append((_within(on_good, ON_GOOD_RANGE), _within(on_bad, ON_BAD_RANGE)))
+            on_good = (for_good + PRIOR * ON_GOOD) / (for_good + against_good + PRIOR)
+            on_bad = (against_bad + PRIOR * ON_BAD) / (for_bad + against_bad + PRIOR)
+            accuracy.append((on_good, on_bad))
     return good, accuracy
 
 
