@@ -33,29 +33,6 @@ def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFra
     return spark.range(1).select(F.inline(values))
 
 
-def spans(kind: str, text: Column, hits: Column, pattern: str, keep) -> Column:
-    """Where a pattern's matches lie in a text: start and end in code points, end exclusive.
-
-    ``hits`` holds all matches in order. What lies between them comes from
-    splitting the text by the same pattern, so adding up lengths gives every
-    position. ``keep`` says which matches count; the others still advance the
-    position, so no match is looked for inside them.
-    """
-    between = F.split(text, pattern, -1)
-    pairs = F.zip_with(hits, F.slice(between, 1, F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    nothing = F.array().cast(f"array<{SPAN}>")
-
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-        found = F.when(keep(pair["hit"]), F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda seen: seen["found"])
-    return F.when(F.size(hits) > 0, walked).otherwise(nothing)
-
-
 def written(found: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -10,10 +10,11 @@ reported only while it looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import spans
 from ledgerline.session import materialize
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -29,49 +30,75 @@ def _looks_random(token: Column) -> Column:
     return token.rlike("[a-z]") & token.rlike("[A-Z]") & (F.length(F.regexp_replace(token, "[^0-9]", "")) >= 3)
 
 
-def _secret_of(span: Column) -> Column:
-    """The credential itself: for an assignment, what is assigned."""
-    return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGN, 1)).otherwise(span["value"])
+def _hits(kind: str, pattern: str, counts: Callable[[Column], Column]) -> Column:
+    """A pattern's matches in order: their length, the length of the text before each, and a hash of the credential itself.
+
+    ``counts`` says which matches are findings. The others are kept for their
+    length, so that no match is looked for inside them.
+    """
+    hits = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    # What lies between the matches comes from splitting the text by the same pattern.
+    before = F.slice(F.split("text", pattern, -1), 1, F.size(hits))
+
+    def described(hit: Column, gap: Column) -> Column:
+        secret = F.regexp_extract(hit, ASSIGN, 1) if kind == "assign" else hit
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.length(gap).alias("gap"),
+            F.length(hit).alias("length"),
+            counts(hit).alias("counts"),
+            F.xxhash64(secret).alias("secret"),
+        )
+
+    return F.zip_with(hits, before, described)
 
 
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """One row per document with its base and mixed findings and a hash of each value."""
+    """One row per document with all matches as ``hits``, the base patterns' first."""
     rows = docs.select(
         "doc_id",
         F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "mixed": MIXED}
-    counts = {
-        "assign": lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 1)) >= 12,
-        "access": lambda hit: F.length(hit) >= 18,
-        "hex": lambda hit: F.length(hit) >= 16,
-        "mixed": _looks_random,
-    }
-    hits = rows.withColumns({f"{k}_hits": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    found = hits.select(
-        "doc_id",
-        "repository",
-        "owner",
-        F.concat(*[spans(k, F.col("text"), F.col(f"{k}_hits"), patterns[k], counts[k]) for k in BASE_KINDS]).alias("base"),
-        spans("mixed", F.col("text"), F.col("mixed_hits"), MIXED, counts["mixed"]).alias("mixed"),
-    )
-    uncovered = F.filter(
-        "mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    hits = F.concat(
+        _hits("assign", ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 1)) >= 12),
+        _hits("access", ACCESS, lambda hit: F.length(hit) >= 18),
+        _hits("hex", HEX, lambda hit: F.length(hit) >= 16),
+        _hits("mixed", MIXED, _looks_random),
     )
-    hashed = F.transform(
-        F.concat("base", uncovered),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(_secret_of(s)).alias("secret")),
+    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", hits.alias("hits"))
+
+
+def findings(found: DataFrame) -> DataFrame:
+    """One row per finding with its ``start`` and ``end``, without mixed tokens that overlap a base finding.
+
+    Lengths are added up and neighbours compared in windows over one document,
+    so the work grows with its findings and not with their square.
+    """
+    each = found.select("row", "repository", "owner", F.posexplode("hits").alias("place", "hit")).select("row", "repository", "owner", "place", "hit.*")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("place")).cast("int")
+    spans = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("counts")
+
+    earlier = (Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy("row").orderBy("start", "place").rowsBetween(*earlier)
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("place")).rowsBetween(*earlier)
+    is_base = F.col("kind") != "mixed"
+    near = spans.withColumns(
+        {
+            "base_before": F.max(F.when(is_base, F.col("end"))).over(forwards),
+            "base_after": F.min(F.when(is_base, F.col("start"))).over(backwards),
+        }
     )
-    return found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", hashed.alias("found"))
+    overlaps = F.coalesce(F.col("base_before") > F.col("start"), F.lit(False)) | F.coalesce(F.col("base_after") < F.col("end"), F.lit(False))
+    return near.where(is_base | ~overlaps).select("row", "repository", "owner", "place", "kind", "start", "end", "secret")
 
 
-def ownership(found: DataFrame) -> DataFrame:
+def ownership(spans: DataFrame) -> DataFrame:
     """For each value's hash: how many repositories and how many owners hold it."""
-    held = found.select("repository", "owner", F.explode(F.array_distinct("found.secret")).alias("secret"))
     return (
-        held.distinct()
+        spans.select("repository", "owner", "secret")
+        .distinct()
         .groupBy("secret", "owner")
         .agg(F.count("*").alias("repositories"))
         .groupBy("secret")
@@ -89,21 +116,10 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     owner. Other columns of ``docs`` are ignored.
     """
     found = materialize(candidates(docs, repository, owner))
-    judged = (
-        found.select("row", F.explode(F.array_distinct("found.secret")).alias("secret"))
-        .join(ownership(found), "secret")
-        .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("secret", F.struct("owners", "repositories")))).alias("held"))
-    )
-
-    def judge(span: Column) -> Column:
-        held = F.element_at("held", span["secret"])
-        return F.struct(
-            *[span[c].alias(c) for c in ("kind", "start", "end")],
-            held["owners"].alias("owners"),
-            held["repositories"].alias("repositories"),
-            (held["owners"] < copied_by).alias("live"),
-        )
-
-    secrets = F.filter(F.transform("found", judge), lambda s: s["kind"].isin(BASE_KINDS) | s["live"])
-    return found.join(judged, "row", "left").select("doc_id", secrets.alias("secrets"))
+    spans = materialize(findings(found))
+    judged = spans.join(ownership(spans), "secret").withColumn("live", F.col("owners") < copied_by)
+    reported = judged.where(F.col("kind").isin(BASE_KINDS) | F.col("live"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("kind", "start", "end", "owners", "repositories", "live").alias("secret"))))
+    secrets = reported.groupBy("row").agg(in_order["secret"].alias("secrets"))
+    none = F.array().cast(secrets.schema["secrets"].dataType)
+    return found.join(secrets, "row", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))

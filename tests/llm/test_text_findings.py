@@ -55,6 +55,16 @@ def test_findings_in_the_tables(spark, data_dir, tables):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == quality_figures(texts[row.doc_id])
 
 
+def test_many_findings_in_one_text(spark):
+    # Made up: a list of checksums, and long tokens that an assignment covers or that stand alone.
+    lines = [f"{n:032x} *file{n}\ntoken=aB3{n:09d}4567890123 xY1{n:09d}zz987654" for n in range(50_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), "made up")], "doc_id long, text string, source string")
+    found = secrets.find_secrets(docs).first().secrets
+    base = sorted((s.start, s.kind, s.end) for s in found if s.kind in secrets.BASE_KINDS)
+    assert base == sorted(secret_spans("\n".join(lines)))
+    assert sum(s.kind == "mixed" for s in found) == 50_000
+
+
 def test_copied_examples_are_not_live(spark):
     # Made up: one value in the files of four owners, one with a single owner.
     rows = [(n, "key tokEn9xAmple8sEcret7qqq here", f"owner{n}") for n in range(4)] + [(9, "key Liv3tOken5only6One7aaaa here", "owner0")]
