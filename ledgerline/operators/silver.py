@@ -15,6 +15,9 @@ from ledgerline.functions import id_text, parse_price, parse_utc_time, utc_date
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.sources import schemas
 
+# The account that all customers without one of their own share.
+WALK_IN = "0"
+
 ITEM_KEYS = ["order_id", "lineitem_id"]
 OPTION_KEYS = ["order_id", "lineitem_id", "option_group_name", "option_name"]
 

@@ -52,6 +52,11 @@ NEXT_RUN_TIME = "2024-07-02 03:00:00"
 LAST_PUBLISH = "20240630"
 # Day at whose end spend is forecast.
 FORECAST_DAY = dt.date(2024, 3, 31)
+# Days at whose end churn and the locations' sales are forecast.
+CHURN_FORECAST_DAY = dt.date(2024, 5, 15)
+SALES_FORECAST_DAY = dt.date(2024, 5, 31)
+# Month ends at which segments are compared, each with the one before.
+MONTH_ENDS = [dt.date(2023 + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1) for month in range(6, 19)]
 # Customers whose CLV history is charted.
 CLV_HISTORY_USERS = ["0", "1000000001", "1000000002"]
 # Categories chosen in the sales page filter.
@@ -213,6 +218,11 @@ def segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_points(_rfm(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved between segments in each month of the last year."""
+    return rfm.segment_migration(_silver_items(spark, data_dir), MONTH_ENDS)
+
+
 # Churn ----------------------------------------------------------------------
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,6 +347,16 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.customer_spend_forecast(materialize(_silver_items(spark, data_dir).select(*used)), FORECAST_DAY)
 
 
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to stay away for the next 45 days, beside whether they did."""
+    return forecast.churn_forecast(_silver_items(spark, data_dir), CHURN_FORECAST_DAY)
+
+
+def location_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's expected revenue per day over the next four weeks, beside the real one."""
+    return forecast.location_sales_forecast(_silver_items(spark, data_dir), SALES_FORECAST_DAY)
+
+
 # Sales ----------------------------------------------------------------------
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +406,12 @@ def loyalty_program_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.loyalty_job(spark, lake)
 
 
+def loyalty_joining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and spend of customers in the 90 days before and after they joined the loyalty programme."""
+    used = ["user_id", "order_id", "order_date", "is_loyalty", "line_revenue"]
+    return loyalty.loyalty_joining_effect(materialize(_silver_items(spark, data_dir).select(*used)), AS_OF)
+
+
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.repeat_rate(_loyalty_customers(spark, data_dir))
 
@@ -428,6 +454,12 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _order_revenue(spark, data_dir)
 
 
+def discounted_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers who came with a discount return within 90 days, and what they spend."""
+    flags = discount.discount_flags(_silver_options(spark, data_dir))
+    return discount.discounted_first_orders(_line_totals(spark, data_dir), flags, AS_OF)
+
+
 def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount job: builds Silver, writes the Gold discount table, returns it."""
     lake, _ = _silver_lake(spark, data_dir, "discount_effectiveness")

@@ -580,7 +580,56 @@ SELECT d.g AS option_group_name, d.o AS option_name, orders AS order_count, CAST
        CAST(revenue AS DECIMAL(38,2)) AS order_revenue, {_hundredths('-discount * 1000000', 'revenue * 100', 'DECIMAL(18,2)')} AS discount_pct
 FROM discounts d JOIN revenues r ON d.g IS NOT DISTINCT FROM r.g AND d.o IS NOT DISTINCT FROM r.o"""
 
+SEGMENT_MIGRATION_SQL = _with("silver_order_items") + """
+, ends AS (SELECT last_day(DATE '2023-06-01' + to_months(CAST(n AS INTEGER))) AS month_end FROM range(13) r(n)
+), figures AS (
+    SELECT month_end, user_id, date_diff('day', max(order_date), month_end) AS recency, count(DISTINCT order_id) AS orders, sum(line_revenue) AS spend
+    FROM silver_order_items JOIN ends ON order_date BETWEEN CAST(month_end - INTERVAL 6 MONTH AS DATE) AND month_end
+    WHERE user_id IS NOT NULL GROUP BY month_end, user_id
+), segments AS (
+    SELECT month_end, user_id,
+           CASE WHEN recency <= 7 AND orders >= 10 AND spend >= 500 THEN 'VIP' WHEN recency <= 7 AND orders < 3 THEN 'New Customer'
+                WHEN recency > 30 AND orders < 3 THEN 'Churn Risk' ELSE 'Regular' END AS segment
+    FROM figures
+)
+SELECT month_end, b.segment AS from_segment, a.segment AS to_segment, count(*) AS customer_count
+FROM segments a FULL JOIN (SELECT last_day(month_end + 1) AS month_end, user_id, segment FROM segments) b USING (month_end, user_id)
+WHERE month_end BETWEEN DATE '2023-07-31' AND DATE '2024-06-30' GROUP BY ALL"""
+
+DISCOUNTED_FIRST_ORDERS_SQL = _with("line_total_revenue", "discount_flags") + f"""
+, lines AS (
+    SELECT user_id, order_id, order_date, total_revenue, min(order_date) OVER (PARTITION BY user_id) AS first_day
+    FROM line_total_revenue WHERE order_date IS NOT NULL AND user_id <> '0'
+), customers AS (
+    SELECT user_id, coalesce(bool_or(f.has_discount) FILTER (WHERE order_date = first_day), false) AS has_discount,
+           bool_or(order_date > first_day AND order_date <= first_day + 90) AS returned,
+           sum(total_revenue) FILTER (WHERE order_date = first_day) AS first_revenue,
+           sum(total_revenue) FILTER (WHERE order_date > first_day AND order_date <= first_day + 90) AS later_revenue
+    FROM lines LEFT JOIN discount_flags f USING (order_id) WHERE first_day + 90 <= {AS_OF} GROUP BY user_id
+)
+SELECT has_discount, count(*) AS customer_count, count(*) FILTER (WHERE returned) AS returning_customers,
+       CAST((20000 * count(*) FILTER (WHERE returned) + count(*)) // (2 * count(*)) * 0.0001 AS DECIMAL(5,4)) AS return_rate,
+       CAST(coalesce(sum(first_revenue), 0) AS DECIMAL(38,2)) AS first_day_revenue,
+       CAST(coalesce(sum(later_revenue), 0) AS DECIMAL(38,2)) AS later_revenue
+FROM customers GROUP BY has_discount"""
+
+LOYALTY_JOINING_EFFECT_SQL = _with("silver_order_items") + f"""
+, named AS (SELECT * FROM silver_order_items WHERE order_date IS NOT NULL AND user_id <> '0'
+), members AS (
+    SELECT user_id, min(order_date) FILTER (WHERE is_loyalty) AS joined FROM named GROUP BY user_id
+    HAVING min(order_date) + 90 <= joined AND joined + 90 <= {AS_OF}
+)
+SELECT CAST(date_trunc('month', joined) AS DATE) AS join_month, count(DISTINCT user_id) AS customer_count,
+       count(DISTINCT (user_id, order_id)) FILTER (WHERE order_date BETWEEN joined - 90 AND joined - 1) AS orders_before,
+       count(DISTINCT (user_id, order_id)) FILTER (WHERE order_date BETWEEN joined + 1 AND joined + 90) AS orders_after,
+       CAST(coalesce(sum(line_revenue) FILTER (WHERE order_date BETWEEN joined - 90 AND joined - 1), 0) AS DECIMAL(38,2)) AS spend_before,
+       CAST(coalesce(sum(line_revenue) FILTER (WHERE order_date BETWEEN joined + 1 AND joined + 90), 0) AS DECIMAL(38,2)) AS spend_after
+FROM named JOIN members USING (user_id) GROUP BY join_month"""
+
 ORACLE_SQL: dict[str, str] = {
+    "segment_migration": SEGMENT_MIGRATION_SQL,
+    "discounted_first_orders": DISCOUNTED_FIRST_ORDERS_SQL,
+    "loyalty_joining_effect": LOYALTY_JOINING_EFFECT_SQL,
     "order_gap_trend": ORDER_GAP_TREND_SQL,
     "retention_cohorts": RETENTION_COHORTS_SQL,
     "promotion_results": PROMOTION_RESULTS_SQL,
