@@ -38,16 +38,19 @@ def written(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def running_total(rows: DataFrame, group: str, size: str, order: list[str], total: str, buckets: int = 128) -> DataFrame:
+def running_total(rows: DataFrame, group: str, size: str, order: list[str], total: str, groups: DataFrame | None = None, bucket_rows: int = 100_000) -> DataFrame:
     """Add ``total``: the sum of ``size`` over all earlier rows of the same group.
 
     A group may hold most of the table, so its rows are dealt into buckets by
-    hash. Each bucket is summed on its own and starts at the sum of the buckets
-    before it; only one row per group and bucket is summed in sequence.
-    ``rows`` is read twice, so it should be a written table. The added columns
-    are ``total`` and ``<total>_bucket``.
+    hash, as many as keep a bucket at about ``bucket_rows`` even then. Each bucket
+    is summed on its own and starts at the sum of the buckets before it; only one
+    row per group and bucket is summed in sequence. ``groups`` may hold further
+    columns for some groups, one row each. ``rows`` is read three times, so it
+    should be a written table. The added columns are ``total``, ``<total>_bucket``
+    and those of ``groups``.
     """
     bucket = f"{total}_bucket"
+    buckets = max(128, rows.count() // bucket_rows)
     dealt = rows.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     earlier_buckets = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -55,6 +58,8 @@ def running_total(rows: DataFrame, group: str, size: str, order: list[str], tota
         .agg(F.sum(size).alias("bucket_size"))
         .select(group, bucket, F.coalesce(F.sum("bucket_size").over(earlier_buckets), F.lit(0)).alias("bucket_start"))
     )
+    if groups is not None:
+        starts = starts.join(groups, group, "left")
     earlier_rows = Window.partitionBy(group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = dealt.withColumn(total, F.coalesce(F.sum(size).over(earlier_rows), F.lit(0)))
     return inside.join(starts, [group, bucket]).withColumn(total, F.col(total) + F.col("bucket_start")).drop("bucket_start")

@@ -21,7 +21,6 @@ from ledgerline.session import materialize
 
 PERIOD = 1024
 POOL = "rest"
-BUCKETS = 128
 
 
 def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -75,7 +74,7 @@ def mix_sources(
     slots; their ``block`` counts these. Every document is placed: once a source
     runs out its later slots stay empty and the others go on in order. A null source
     is a source; a null text has no volume; repeated rows are placed one by one.
-    ``docs`` is read three times, so it should be a table. ``size`` names a column
+    ``docs`` is read four times, so it should be a table. ``size`` names a column
     that holds each document's volume, for callers that need no text back.
     """
     if weights and min(weights.values()) < 0:
@@ -108,11 +107,9 @@ def mix_sources(
     ]
     timetable = literal_table(docs.sparkSession, slots, "served:string,turn:long,first:long")
 
-    placed = running_total(rows, "stream", "size", ["id", "size"], "place", BUCKETS)
-    # The volume of a small source that goes by with each block of the pool. One row per bucket keeps the rows where they are.
+    # The volume of a small source that goes by with each block of the pool.
     volume_a_block = F.when(F.col("weight") > 0, F.col("weight") * (block_chars / (pooled or 1.0))).otherwise(block_chars)
-    pace = small.select("stream", volume_a_block.alias("pace"), F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).alias("place_bucket"))
-    paced = placed.join(pace, ["stream", "place_bucket"], "left")
+    paced = running_total(rows, "stream", "size", ["id", "size"], "place", small.select("stream", volume_a_block.alias("pace")))
     # A document may be far larger than its source's part of a block. Counting it from a random point inside it
     # keeps the first documents of all small sources from meeting in the first block.
     inside = F.pmod(F.xxhash64("stream", "id", "size"), F.lit(1 << 20)) / (1 << 20) * F.col("size")

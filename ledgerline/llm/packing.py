@@ -2,10 +2,10 @@
 
 Only the histogram of lengths matters. All patterns of up to three lengths that
 fill a sequence exactly are enumerated; non-negative least squares finds how
-often to repeat each so that together they use up the histogram. Half of each
-repeat count, rounded down, is fixed; the rest is packed by best fit, which so
-still finds short pieces to fill up with. The plan is as large as the number of different lengths allows, not as the
-corpus, and is applied to the pieces as a join.
+often to repeat each so that together they use up the histogram. The repeats are
+rounded down, and what is then left is packed by best fit. The plan is as large as
+the number of different lengths allows, not as the corpus, and is applied to the
+pieces as a join.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from ledgerline.llm.common import literal_table, running_total
 from ledgerline.session import materialize
 
 
-# The share of the fitted repeats that is kept. With more, the pieces left over lack short ones.
-FIXED = 0.5
-
-
 def full_patterns(capacity: int) -> np.ndarray:
     """Each way to fill a sequence with one, two or three lengths, longest first; zero fills up short rows."""
     found = [np.array([[capacity, 0, 0]])]
@@ -36,40 +32,75 @@ def full_patterns(capacity: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 1000) -> np.ndarray:
-    """Non-negative least squares, one pattern at a time: always the one that lowers the squared error most."""
-    left = histogram.astype(float)
-    left[0] = 0.0
-    uses = (patterns > 0).sum(axis=1)
-    # A length that comes twice in a pattern weighs four times in its square.
-    twice = (patterns[:, 0] == patterns[:, 1]).astype(int) + ((patterns[:, 1] == patterns[:, 2]) & (patterns[:, 2] > 0)) + (patterns[:, 0] == patterns[:, 2])
-    square = uses + 2 * twice
-    repeats = np.zeros(len(patterns))
-    for _ in range(steps):
-        pull = left[patterns[:, 0]] + left[patterns[:, 1]] + left[patterns[:, 2]]
-        change = np.maximum(pull / square, -repeats)
-        gain = change * (2 * pull - change * square)
-        best = int(gain.argmax())
-        if gain[best] < 0.5:
-            break
-        repeats[best] += change[best]
-        for length in patterns[best]:
-            if length:
-                left[length] -= change[best]
+def least_squares(patterns: np.ndarray, histogram: np.ndarray, least_gain: float = 1e-4, most_steps: int = 3000) -> np.ndarray:
+    """How often to repeat each pattern, none less than 0 times, so that their lengths come closest to the histogram.
+
+    Projected gradient steps with momentum, until 50 of them bring the distance
+    down by less than ``least_gain`` of the histogram's own norm.
+    """
+    columns = [np.ascontiguousarray(column) for column in patterns.T]
+    target = histogram.astype(float)
+
+    def lengths(repeats: np.ndarray) -> np.ndarray:
+        used = sum(np.bincount(column, repeats, len(target)) for column in columns)
+        used[0] = 0  # fills up short patterns
+        return used
+
+    def slope(left: np.ndarray) -> np.ndarray:
+        return sum(left[column] for column in columns)
+
+    steepest = np.ones(len(patterns))
+    for _ in range(20):
+        steepest = slope(lengths(steepest / np.linalg.norm(steepest)))
+    stride = 0.95 / np.linalg.norm(steepest)
+
+    repeats = ahead = np.zeros(len(patterns))
+    momentum, distance = 1.0, np.inf
+    for step in range(1, most_steps + 1):
+        following = np.maximum(ahead + stride * slope(target - lengths(ahead)), 0)
+        if (following - repeats) @ (ahead - following) > 0:  # The momentum leads away.
+            momentum = 1.0
+        grown = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
+        ahead = following + (momentum - 1) / grown * (following - repeats)
+        repeats, momentum = following, grown
+        if step % 50 == 0:
+            before, distance = distance, np.linalg.norm(target - lengths(repeats))
+            if before - distance < least_gain * np.linalg.norm(target):
+                break
     return repeats
 
 
+def fit_patterns(histogram: np.ndarray, each: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns and how often to repeat them.
+
+    The best fit spreads over nearly all patterns. It is made again with only the
+    ``each`` most used ones of every length, so that few but high counts come out.
+    """
+    patterns = full_patterns(len(histogram) - 1)
+    there = histogram > 0
+    there[0] = True
+    patterns = patterns[there[patterns].all(axis=1)]
+    if not len(patterns):
+        return patterns, np.zeros(0)
+    repeats = least_squares(patterns, histogram)
+    used = np.zeros(len(patterns), bool)
+    for column in patterns.T:
+        order = np.lexsort((-repeats, column))
+        place = np.arange(len(order)) - np.searchsorted(column[order], column[order])
+        used[order[place < each]] = True
+    return patterns[used], least_squares(patterns[used], histogram)
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths with their number of sequences, which together use up the histogram."""
     left = np.zeros(capacity + 1, np.int64)
     for length, number in histogram.items():
         left[length] = number
     plan: list[tuple[tuple[int, ...], int]] = []
-    patterns = full_patterns(capacity)
-    repeats = fit_repeats(patterns, left)
+    patterns, repeats = fit_patterns(left)
     for best in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0)]:
         pattern = tuple(int(length) for length in patterns[best] if length)
-        number = min(int(FIXED * repeats[best]), *(int(left[length]) // pattern.count(length) for length in pattern))
+        number = min(int(repeats[best]), *(int(left[length]) // pattern.count(length) for length in pattern))
         if number > 0:
             for length in pattern:
                 left[length] -= number
@@ -117,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Pieces in a sequence follow each other without gaps from offset 0. Other
-    columns are kept. ``pieces`` is read three times, so it should be a written
+    columns are kept. ``pieces`` is read four times, so it should be a written
     table. Repeated rows are packed one by one.
     """
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from llm.plain import ODD_TEXTS, sha
 from ledgerline.llm import chat_format, mixing, packing, queries, sharding, tokens
+from ledgerline.llm.common import running_total
 
 
 def test_every_source_stays_within_one_block():
@@ -174,3 +175,29 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     assert hidden.where("text rlike '[a-z]@[a-z]+[.][a-z]'").count() == 0
     packed = pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_fit_uses_up_what_full_sequences_can_hold():
+    draw = np.random.default_rng(3)
+    patterns = packing.full_patterns(64)
+    repeats = draw.integers(0, 200, len(patterns))
+    # A histogram that full sequences use up exactly.
+    histogram = sum(np.bincount(column, repeats, 65) for column in patterns.T).astype(int)
+    histogram[0] = 0
+    chosen, fitted = packing.fit_patterns(histogram)
+    used = sum(np.bincount(column, fitted.astype(int), 65) for column in chosen.T)
+    assert np.abs(histogram - used)[1:].sum() < 0.05 * histogram.sum()
+    plan = packing.plan_sequences(dict(enumerate(map(int, histogram))), 64)
+    assert sum(number for _, number in plan) <= repeats.sum() * 1.001
+
+
+def test_running_total_deals_a_dominant_group_into_more_buckets(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, 'small', 'large') as source", "id % 7 as size")
+    extra = spark.createDataFrame([("small", 5)], "source string, pace int")
+    summed = running_total(rows, "source", "size", ["id"], "place", extra, bucket_rows=50)
+    found = summed.collect()
+    for source, pace in (("small", 5), ("large", None)):
+        own = sorted((row.place, row.size, row.pace) for row in found if row.source == source)
+        assert own[0][0] == 0 and all(a + size == b for (a, size, _), (b, _, _) in zip(own, own[1:]))
+        assert {row[2] for row in own} == {pace}
+    assert len(found) == 20_000 and len({row.place_bucket for row in found if row.source == "large"}) == 400
