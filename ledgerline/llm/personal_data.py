@@ -14,8 +14,9 @@ gives the person away.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,20 +194,28 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with labels in place of what gives a person away. A null text stays null."""
     found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (text_key(docs["text"]) == found["text_key"])
-    hidden = F.when(found["spans"].isNotNull(), redact(docs["text"], found["spans"])).otherwise(docs["text"])
+    hidden = redact(docs["text"], found["spans"])
     return docs.join(found, same_row, "left").select(*[hidden.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
+def hide(text: str, starts: Iterable[int], ends: Iterable[int], kinds: Iterable[str]) -> str:
+    """A text with spans replaced by their labels. Where spans overlap, the first one's label stands for all."""
+    parts, at = [], 0
+    for start, end, kind in sorted(zip(starts, ends, kinds)):
+        if start >= at:
+            parts += [text[at:start], LABELS[kind]]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, found: Column) -> Column:
-    """A text with its spans replaced by their labels. Where spans overlap, the first one's label stands for all."""
-    labels = F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair])
-    in_order = F.sort_array(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.element_at(labels, span["kind"]))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1))
-    return F.when(F.size(found) > 0, F.aggregate(in_order, start, replace, rest)).otherwise(text)
+    """The text with its spans hidden. Only texts that have any leave the JVM."""
+
+    @F.pandas_udf("string")
+    def hidden(texts: pd.Series, starts: pd.Series, ends: pd.Series, kinds: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends, kinds)
+        return pd.Series([None if row[0] is None else hide(*row) for row in rows], dtype=object)
+
+    holds = (F.size(found) > 0) & text.isNotNull()
+    spans = F.when(holds, found)
+    return F.when(holds, hidden(F.when(holds, text), spans["start"], spans["end"], spans["kind"])).otherwise(text)

@@ -126,6 +126,16 @@ def test_hiding_keeps_every_row(spark):
     assert personal_data.without_personal_data(docs).count() == 5
 
 
+def test_hiding_a_hundred_thousand_findings(spark):
+    # Made-up addresses; the accent makes characters and bytes differ.
+    docs = spark.createDataFrame([(1, "é 10.20.30.40, " * 100_000), (2, "none")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()} == {1: "é [IP], " * 100_000, 2: "none"}
+
+
+def test_overlapping_spans_take_the_first_label():
+    assert personal_data.hide("abcdefgh", [3, 1, 6], [5, 4, 7], ["phone", "card", "ip"]) == "a[CARD]f[IP]h"
+
+
 def test_rules_tell_junk_from_text(spark):
     # Made up: plain sentences, and the same ones shouted or strewn with symbols.
     plain = " ".join(f"the word{chr(97 + n)} stands beside another plain one" for n in range(9))
