@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,8 +116,10 @@ def churn_forecast(silver_items: DataFrame, day: dt.date, days: int = 45, period
     else:
         vector = VectorAssembler(inputCols=HABITS, outputCol="habits")
         learned = vector.transform(past.withColumn("outcome", F.col("has_churned").cast("double")))
-        now = LogisticRegression(featuresCol="habits", labelCol="outcome", regParam=0.001).fit(learned).transform(vector.transform(now))
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(featuresCol="habits", labelCol="outcome", regParam=0.001).fit(learned)
+        # The model is a handful of numbers: as an expression it needs no vectors, and no functions of the model to be sent to tasks.
+        odds = sum((F.col(habit) * weight for habit, weight in zip(HABITS, model.coefficients.tolist())), F.lit(model.intercept))
+        probability = 1 / (1 + F.exp(-odds))
     return now.select("user_id", probability.alias("churn_probability"), "has_churned")
 
 

@@ -70,6 +70,15 @@ def test_churn_forecast_learns_from_complete_periods_only(spark):
     assert [user for user, row in more.items() if not row.has_churned] == ["r1"]
 
 
+def test_churn_forecast_is_made_of_built_in_expressions(spark):
+    start = dt.date(2023, 6, 1)
+    rows = [(f"{user}", "o", str(start + dt.timedelta(days=7 * week)), 1) for user in range(10) for week in range(4 * user + 4)]
+    found = forecast.churn_forecast(_items(spark, rows), dt.date(2024, 3, 31))
+    plan = found._jdf.queryExecution().toString()
+    assert "UDF" not in plan and "exp(" in plan.lower()
+    assert all(0 < row.churn_probability < 1 for row in found.collect())
+
+
 def test_churn_forecast_without_a_complete_period(spark):
     found = forecast.churn_forecast(_items(spark, [("1", "a", "2024-03-30", 1)]), dt.date(2024, 3, 31)).collect()
     assert list(map(tuple, found)) == [("1", 0.5, True)]
