@@ -9,6 +9,7 @@ from ledgerline.functions.parsing import (
     parse_utc_time,
     pull_date,
     utc_date,
+    utc_day,
     utc_instant,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "parse_utc_time",
     "pull_date",
     "utc_date",
+    "utc_day",
     "utc_instant",
 ]

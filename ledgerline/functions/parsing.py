@@ -49,6 +49,11 @@ def utc_date(text: Column | str, parsed: Column | None = None) -> Column:
     return F.when(valid.isNotNull(), F.substring(text, 1, 10).cast("date"))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def format_utc_time(ts: Column | str) -> Column:
     """Write a timestamp back as UTC text in the landed layout."""
     wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))

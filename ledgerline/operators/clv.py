@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import round_ratio
 from ledgerline.operators.quantiles import approx_quantiles, exact_quantiles
+from ledgerline.operators.silver import same_line
 
 MONEY = "decimal(38,2)"
 TIER_FRACTIONS = {"p20": 0.2, "p80": 0.8}
@@ -29,9 +30,14 @@ def option_revenue_per_line(silver_options: DataFrame) -> DataFrame:
 
 
 def line_total_revenue(silver_items: DataFrame, option_revenue: DataFrame) -> DataFrame:
-    """Each current line's revenue plus its options. A NULL line revenue voids its options."""
+    """Each current line's revenue plus its options. A NULL line revenue voids its options.
+
+    Both sides are dealt out by order, and the few lines of an order are told apart
+    afterwards. So counting a day's orders needs no shuffle of all lines of its own.
+    """
     lines = silver_items.select("order_id", "lineitem_id", "user_id", "order_date", "line_revenue")
-    joined = lines.join(option_revenue, ["order_id", "lineitem_id"], "left")
+    of_line = option_revenue.select(F.col("order_id").alias("__order"), F.col("lineitem_id").alias("__line"), "option_revenue")
+    joined = lines.join(of_line, same_line("__order", "__line"), "left")
     option = F.coalesce(F.col("option_revenue"), F.lit(0)).cast(MONEY)
     return joined.select(
         "order_id",

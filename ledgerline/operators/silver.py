@@ -8,10 +8,10 @@ become NULL and stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import id_text, parse_price, parse_utc_time, utc_date
+from ledgerline.functions import id_text, parse_price, parse_utc_time, utc_day
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.sources import schemas
 
@@ -20,6 +20,9 @@ WALK_IN = "0"
 
 ITEM_KEYS = ["order_id", "lineitem_id"]
 OPTION_KEYS = ["order_id", "lineitem_id", "option_group_name", "option_name"]
+# Rows of one order stay together: they repeat most of each other's values, which
+# compresses well, and figures per order then need no further shuffle.
+ORDER = ["order_id"]
 
 # Newest pull first; ties go to the latest time, then the highest price,
 # quantity and category, then the remaining columns, all with NULLs last.
@@ -37,49 +40,60 @@ ITEM_VERSION_COLUMNS = [
 OPTION_VERSION_COLUMNS = ["option_price", "option_quantity"]
 
 
+def same_line(order: str, line: str) -> Column:
+    """Join condition: ``order_id`` and ``lineitem_id`` equal the columns of these names on the other side.
+
+    The line is compared as a range, since Spark deals rows out by all columns that are
+    compared for equality, and rows of one order are to stay together.
+    """
+    return (F.col("order_id") == F.col(order)) & F.col("lineitem_id").between(F.col(line), F.col(line))
+
+
 def _descending(columns: list[str]) -> list:
     return [F.col(c).desc_nulls_last() for c in columns]
 
 
 def type_order_items(landed: DataFrame) -> DataFrame:
-    """Typed item lines with ``order_date`` and ``line_revenue``; filters nothing.
+    """Typed item lines with ``order_date`` and ``line_revenue``; filters nothing."""
+    return with_derived(_parsed(landed))
 
-    Time and price are parsed once per row in a first projection; the
-    derived columns reuse them (Spark keeps the two projections apart because
-    the parsed values are referenced twice).
-    """
-    parsed = landed.select(
-        "*",
-        parse_utc_time("creation_time_utc").alias("__time"),
-        parse_price("item_price").alias("__price"),
-    )
-    quantity = F.col("item_quantity").cast("int")
-    return parsed.select(
+
+def _parsed(landed: DataFrame) -> DataFrame:
+    return landed.select(
         F.col("user_id").cast("string").alias("user_id"),
         id_text("order_id").alias("order_id"),
         id_text("lineitem_id").alias("lineitem_id"),
         F.col("restaurant_id").cast("string").alias("restaurant_id"),
-        F.col("__time").alias("creation_time_utc"),
-        utc_date("creation_time_utc", F.col("__time")).alias("order_date"),
-        F.col("__price").alias("item_price"),
-        quantity.alias("item_quantity"),
+        parse_utc_time("creation_time_utc").alias("creation_time_utc"),
+        parse_price("item_price").alias("item_price"),
+        F.col("item_quantity").cast("int").alias("item_quantity"),
         F.col("item_category").cast("string").alias("item_category"),
         F.col("is_loyalty").cast("boolean").alias("is_loyalty"),
-        (F.col("__price") * quantity).cast("decimal(21,2)").alias("line_revenue"),
         F.col("pulled_at").cast("string").alias("pulled_at"),
     )
 
 
-def current_versions(typed_items: DataFrame) -> DataFrame:
-    """One row per order line: its newest version under the item tie rule."""
-    return latest_per_key(typed_items, ITEM_KEYS, _descending(ITEM_VERSION_COLUMNS)).select(
-        *schemas.SILVER_ORDER_ITEMS.fieldNames()
-    )
+def with_derived(parsed: DataFrame) -> DataFrame:
+    """Adds ``order_date`` and ``line_revenue``, which follow from an item line's other columns; further columns come last."""
+    revenue = (F.col("item_price") * F.col("item_quantity")).cast("decimal(21,2)")
+    derived = parsed.withColumns({"order_date": utc_day("creation_time_utc"), "line_revenue": revenue})
+    names = schemas.SILVER_ORDER_ITEMS.fieldNames()
+    return derived.select(*names, *[name for name in parsed.columns if name not in names])
+
+
+def current_versions(items: DataFrame) -> DataFrame:
+    """One row per order line: its newest version under the item tie rule.
+
+    The derived columns are worked out afterwards. So they are not shuffled, and
+    every branch of a plan shuffles the same columns, which Spark then does once.
+    """
+    own = items.select(*ITEM_KEYS, *ITEM_VERSION_COLUMNS)
+    return with_derived(latest_per_key(own, ITEM_KEYS, _descending(ITEM_VERSION_COLUMNS), ORDER))
 
 
 def silver_order_items(landed_items: DataFrame) -> DataFrame:
     """The current Silver item table from every landed pull."""
-    return current_versions(type_order_items(landed_items))
+    return current_versions(_parsed(landed_items))
 
 
 def newest_pull(landed: DataFrame) -> DataFrame:
@@ -108,6 +122,6 @@ def silver_order_options(landed_options: DataFrame) -> DataFrame:
     """
     typed = type_order_item_options(newest_pull(landed_options))
     valid = typed.where(F.col("option_quantity") > 0)
-    return latest_per_key(valid, OPTION_KEYS, _descending(OPTION_VERSION_COLUMNS)).select(
+    return latest_per_key(valid, OPTION_KEYS, _descending(OPTION_VERSION_COLUMNS), ORDER).select(
         *schemas.SILVER_ORDER_ITEM_OPTIONS.fieldNames()
     )
