@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerline.operators import clv, loyalty, silver
+from ledgerline.operators import clv, discount, loyalty, silver
 from rows import items, options
 
 
@@ -30,6 +30,13 @@ def test_line_totals_keep_orders_together(spark):
     assert sorted(re.sub(r"#\d+", "", key) for key in keys) == ["order_id", "order_id", "user_id, order_date"]
 
 
+def test_promotions_go_through_the_items_once(spark):
+    landed_items, landed_options = _landed(spark)
+    found = discount.promotion_results(silver.silver_order_items(landed_items), silver.silver_order_options(landed_options))
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", _plan(found))) == 2
+    assert [(row.order_count, row.discount_total, row.order_revenue) for row in found.collect()] == [(1, -1, 20)]
+
+
 def test_branches_share_the_shuffle_of_the_items(spark, tmp_path):
     items(spark, [{"lineitem_id": n} for n in (1, 2, 2)]).write.parquet(f"{tmp_path}/order_items.parquet")
     landed = spark.read.parquet(f"{tmp_path}/order_items.parquet")
