@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from ledgerline.operators import clv, discount, loyalty, silver
+from ledgerline.plans import jobs
+from ledgerline.plans.lake import Lake, Landed
 from rows import items, options
 
 
@@ -45,3 +47,11 @@ def test_branches_share_the_shuffle_of_the_items(spark, tmp_path):
     found = loyalty.loyalty_customers(lines, latest)
     assert [(row.spend, row.latest_clv) for row in found.collect()] == [(20, 19)]
     assert "ReusedExchange" in _plan(found)
+
+
+def test_silver_is_written_with_its_derived_columns(spark, tmp_path):
+    items(spark, [{"creation_time_utc": "1969-12-31 23:59:59.999", "item_quantity": 3}]).write.parquet(f"{tmp_path}/order_items.parquet")
+    lake = Lake(f"{tmp_path}/lake")
+    row = jobs.build_silver_items(spark, Landed(spark, str(tmp_path), lake), lake).first()
+    assert (str(row.order_date), row.line_revenue) == ("1969-12-31", 30)
+    assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zstd.parquet").load(lake.silver("order_items")).count() == 1
