@@ -8,6 +8,9 @@ become NULL and stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ ITEM_VERSION_COLUMNS = [
 ]
 # Among repeats of one option key: the highest price, then the highest quantity.
 OPTION_VERSION_COLUMNS = ["option_price", "option_quantity"]
+_PULL = "__pull"
 
 
 def same_line(order: str, line: str) -> Column:
@@ -96,6 +100,23 @@ def silver_order_items(landed_items: DataFrame) -> DataFrame:
     return current_versions(_parsed(landed_items))
 
 
+def order_items_after_each(pulls: Sequence[DataFrame]) -> list[DataFrame]:
+    """The current Silver item table after each of ``pulls``, which land one after the other.
+
+    Rows that have not landed yet are left out only after all rows have been dealt out by
+    order. So the tables share one shuffle where they are used in one plan.
+    """
+    numbered = [_parsed(pull).withColumn(_PULL, F.lit(number)) for number, pull in enumerate(pulls)]
+    landed = reduce(DataFrame.unionByName, numbered).select(*ITEM_KEYS, *ITEM_VERSION_COLUMNS, _PULL)
+
+    def after(number: int) -> DataFrame:
+        here = F.col(_PULL) <= number
+        newest = latest_per_key(landed, ITEM_KEYS, [here.desc(), *_descending(ITEM_VERSION_COLUMNS)], ORDER)
+        return with_derived(newest.where(here).drop(_PULL))
+
+    return [after(number) for number in range(len(pulls))]
+
+
 def newest_pull(landed: DataFrame) -> DataFrame:
     """Rows of the newest pull (largest ``pulled_at``) of a fully landed table."""
     newest = landed.select(F.max("pulled_at")).scalar()

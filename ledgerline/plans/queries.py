@@ -276,22 +276,26 @@ def location_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tiers before and after two consecutive runs, each of which lands another pull of items."""
+    """Tiers before and after two consecutive runs, each of which lands another pull of items.
+
+    The customers' values before and after the runs are written together, so that the order
+    lines and their options are shuffled once for all three.
+    """
     tables = SourceTables(spark, data_dir)
     options = materialize(clv.option_revenue_per_line(_silver_options(spark, data_dir)))
-
-    def latest(landed: DataFrame) -> DataFrame:
-        lines = clv.line_total_revenue(silver.silver_order_items(landed), options)
-        return materialize(clv.latest_clv(clv.running_clv(clv.customer_daily_spend(lines))))
-
-    landed = tables.order_items()
-    before, runs = materialize(clv.clv_cutoffs_exact(latest(landed))), []
-    for stamp, pull in ((RUN_STAMP, tables.order_items_incoming()), (NEXT_RUN_STAMP, tables.order_items_next())):
-        landed = landed.unionByName(pull.withColumn("pulled_at", F.lit(stamp)))
-        current = latest(landed)
-        after = materialize(clv.clv_cutoffs_exact(current))
-        runs.append(clv.tier_changes(current, before, after).select(F.lit(stamp).alias("run_stamp"), "*"))
-        before = after
+    stamps = [RUN_STAMP, NEXT_RUN_STAMP]
+    new = [pull.withColumn("pulled_at", F.lit(stamp)) for stamp, pull in zip(stamps, (tables.order_items_incoming(), tables.order_items_next()))]
+    values = []
+    for run, items in enumerate(silver.order_items_after_each([tables.order_items(), *new])):
+        lines = clv.line_total_revenue(items, options)
+        values.append(clv.latest_clv(clv.running_clv(clv.customer_daily_spend(lines))).withColumn("run", F.lit(run)))
+    written = materialize(values[0].unionByName(values[1]).unionByName(values[2]))
+    latest = [written.where(F.col("run") == run).drop("run") for run in range(len(values))]
+    cutoffs = [materialize(clv.clv_cutoffs_exact(one)) for one in latest]
+    runs = [
+        clv.tier_changes(latest[run], cutoffs[run - 1], cutoffs[run]).select(F.lit(stamp).alias("run_stamp"), "*")
+        for run, stamp in enumerate(stamps, 1)
+    ]
     return runs[0].unionByName(runs[1])
 
 

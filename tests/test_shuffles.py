@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import clv, discount, loyalty, silver
 from ledgerline.plans import jobs
 from ledgerline.plans.lake import Lake, Landed
@@ -55,3 +57,22 @@ def test_silver_is_written_with_its_derived_columns(spark, tmp_path):
     row = jobs.build_silver_items(spark, Landed(spark, str(tmp_path), lake), lake).first()
     assert (str(row.order_date), row.line_revenue) == ("1969-12-31", 30)
     assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zstd.parquet").load(lake.silver("order_items")).count() == 1
+
+
+def test_states_after_several_pulls_share_one_shuffle(spark, tmp_path):
+    """Corrected, late and unchanged lines are current in the right states."""
+    landed = [
+        [{"lineitem_id": 1}, {"lineitem_id": 2, "item_price": "3.00"}],
+        [{"lineitem_id": 2, "item_price": "2.00", "pulled_at": "20240103T030000"}],
+        [{"lineitem_id": 3, "pulled_at": "20240104T030000"}, {"lineitem_id": 2, "item_price": "9.00", "pulled_at": "20240101T030000"}],
+    ]
+    for number, rows in enumerate(landed):
+        items(spark, rows).write.parquet(f"{tmp_path}/{number}")
+    states = silver.order_items_after_each([spark.read.parquet(f"{tmp_path}/{number}") for number in range(3)])
+    together = states[0].withColumn("state", F.lit(0))
+    for number in (1, 2):
+        together = together.unionByName(states[number].withColumn("state", F.lit(number)))
+    found = sorted((row.state, row.lineitem_id, int(row.line_revenue)) for row in together.collect())
+    assert found == [(0, "1", 10), (0, "2", 3), (1, "1", 10), (1, "2", 2), (2, "1", 10), (2, "2", 2), (2, "3", 10)]
+    final = _plan(together).split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(order_id", final)) == 1
