@@ -150,7 +150,11 @@ def write_clv(spark: SparkSession, lake: Lake, items: DataFrame, options: DataFr
     The running values (one row per customer and order day) are written to
     the checkpoint folder once; the cutoff pass and the tagging both read them.
     """
-    running = materialize(running_clv_from_silver(items, options))
+    return write_tagged_clv(spark, lake, materialize(running_clv_from_silver(items, options)))
+
+
+def write_tagged_clv(spark: SparkSession, lake: Lake, running: DataFrame) -> DataFrame:
+    """Daily CLV from running values, which are read twice and so should be a written table."""
     cutoffs = clv.clv_cutoffs_approx(latest_clv_from_gold(running.where(F.col("user_id").isNotNull())))
     return _write_gold(spark, lake, "customer_clv_daily", clv.customer_clv_daily(running, cutoffs))
 

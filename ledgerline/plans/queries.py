@@ -609,9 +609,17 @@ def publish_clv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes CLV as of the last publish, then again from all pulls; returns the days that changed in between."""
     lake = Lake.fresh(spark, "republish_changed_days")
-    for landed in (Landed(spark, data_dir, lake, before=LAST_PUBLISH), Landed(spark, data_dir, lake)):
-        options = silver.silver_order_options(landed.order_item_options())
-        jobs.write_clv(spark, lake, silver.silver_order_items(landed.order_items()), options)
+    views = [Landed(spark, data_dir, lake, before=LAST_PUBLISH), Landed(spark, data_dir, lake)]
+    landed = views[1].order_items()
+    published = F.coalesce(F.col("pulled_at") < LAST_PUBLISH, F.lit(False))
+    values = []
+    # The running values of both states are written together, so that the order lines are shuffled once.
+    for run, items in enumerate(silver.order_items_after_each([landed.where(published), landed.where(~published)])):
+        options = silver.silver_order_options(views[run].order_item_options())
+        values.append(jobs.running_clv_from_silver(items, options).withColumn("run", F.lit(run)))
+    written = materialize(values[0].unionByName(values[1]))
+    for run in range(len(values)):
+        jobs.write_tagged_clv(spark, lake, written.where(F.col("run") == run).drop("run"))
         changed = jobs.republish_changed_days(spark, lake, RUN_TIME)
     return changed
 
