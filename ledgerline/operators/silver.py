@@ -57,16 +57,22 @@ def _descending(columns: list[str]) -> list:
     return [F.col(c).desc_nulls_last() for c in columns]
 
 
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    """Order and line ids as text, as all cleaned tables have them."""
+    return rows.withColumns({name: id_text(name) for name in ITEM_KEYS})
+
+
 def type_order_items(landed: DataFrame) -> DataFrame:
     """Typed item lines with ``order_date`` and ``line_revenue``; filters nothing."""
-    return with_derived(_parsed(landed))
+    return with_derived(with_text_ids(_parsed(landed)))
 
 
 def _parsed(landed: DataFrame) -> DataFrame:
+    """Typed item lines whose order and line ids are still as they landed."""
     return landed.select(
         F.col("user_id").cast("string").alias("user_id"),
-        id_text("order_id").alias("order_id"),
-        id_text("lineitem_id").alias("lineitem_id"),
+        "order_id",
+        "lineitem_id",
         F.col("restaurant_id").cast("string").alias("restaurant_id"),
         parse_utc_time("creation_time_utc").alias("creation_time_utc"),
         parse_price("item_price").alias("item_price"),
@@ -91,13 +97,31 @@ def current_versions(items: DataFrame) -> DataFrame:
     The derived columns are worked out afterwards. So they are not shuffled, and
     every branch of a plan shuffles the same columns, which Spark then does once.
     """
+    return with_derived(_newest(items))
+
+
+def _newest(items: DataFrame) -> DataFrame:
     own = items.select(*ITEM_KEYS, *ITEM_VERSION_COLUMNS)
-    return with_derived(latest_per_key(own, ITEM_KEYS, _descending(ITEM_VERSION_COLUMNS), ORDER))
+    return latest_per_key(own, ITEM_KEYS, _descending(ITEM_VERSION_COLUMNS), ORDER)
 
 
 def silver_order_items(landed_items: DataFrame) -> DataFrame:
     """The current Silver item table from every landed pull."""
-    return current_versions(_parsed(landed_items))
+    return current_versions(with_text_ids(_parsed(landed_items)))
+
+
+def current_landed_items(landed_items: DataFrame) -> DataFrame:
+    """The current item lines with their ids as they landed and without derived columns.
+
+    For a table that is written next: ids that landed as numbers take less room in a shuffle
+    and are sorted faster than their text. :func:`finished_items` makes Silver rows of them.
+    """
+    return _newest(_parsed(landed_items))
+
+
+def finished_items(current: DataFrame) -> DataFrame:
+    """Silver rows from those of :func:`current_landed_items`."""
+    return with_derived(with_text_ids(current))
 
 
 def order_items_after_each(pulls: Sequence[DataFrame]) -> list[DataFrame]:
@@ -106,7 +130,7 @@ def order_items_after_each(pulls: Sequence[DataFrame]) -> list[DataFrame]:
     Rows that have not landed yet are left out only after all rows have been dealt out by
     order. So the tables share one shuffle where they are used in one plan.
     """
-    numbered = [_parsed(pull).withColumn(_PULL, F.lit(number)) for number, pull in enumerate(pulls)]
+    numbered = [with_text_ids(_parsed(pull)).withColumn(_PULL, F.lit(number)) for number, pull in enumerate(pulls)]
     landed = reduce(DataFrame.unionByName, numbered).select(*ITEM_KEYS, *ITEM_VERSION_COLUMNS, _PULL)
 
     def after(number: int) -> DataFrame:
@@ -123,10 +147,10 @@ def newest_pull(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("pulled_at") == newest)
 
 
-def type_order_item_options(landed: DataFrame) -> DataFrame:
+def _parsed_options(landed: DataFrame) -> DataFrame:
     return landed.select(
-        id_text("order_id").alias("order_id"),
-        id_text("lineitem_id").alias("lineitem_id"),
+        "order_id",
+        "lineitem_id",
         F.col("option_group_name").cast("string").alias("option_group_name"),
         F.col("option_name").cast("string").alias("option_name"),
         F.col("option_price").cast("decimal(10,2)").alias("option_price"),
@@ -141,7 +165,15 @@ def silver_order_options(landed_options: DataFrame) -> DataFrame:
     Negative prices are discounts and stay. Options whose line is missing from
     the items stay too; revenue joins ignore them.
     """
-    typed = type_order_item_options(newest_pull(landed_options))
+    return _current_options(with_text_ids(_parsed_options(newest_pull(landed_options))))
+
+
+def silver_order_options_to_write(landed_options: DataFrame) -> DataFrame:
+    """As :func:`silver_order_options`, but ids become text only after the shuffle, as in :func:`current_landed_items`."""
+    return with_text_ids(_current_options(_parsed_options(newest_pull(landed_options))))
+
+
+def _current_options(typed: DataFrame) -> DataFrame:
     valid = typed.where(F.col("option_quantity") > 0)
     return latest_per_key(valid, OPTION_KEYS, _descending(OPTION_VERSION_COLUMNS), ORDER).select(
         *schemas.SILVER_ORDER_ITEM_OPTIONS.fieldNames()

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import utc_instant
+from ledgerline.functions import utc_day, utc_instant
 from ledgerline.operators import churn, clv, discount, location, loyalty, rfm, sales, silver
 from ledgerline.plans.lake import (
     SILVER_ITEM_PARTITIONS,
@@ -33,6 +33,7 @@ GOLD_PARTITIONS = {
     "customer_clv_daily": ["snapshot_date"],
     "sales_trends_daily": ["year", "month"],
 }
+_PLACE = "__place"
 
 
 # Silver -------------------------------------------------------------------
@@ -40,18 +41,19 @@ GOLD_PARTITIONS = {
 def build_silver_items(spark: SparkSession, landed: Landed, lake: Lake) -> DataFrame:
     """Rebuild the Silver item table from every landed pull (a rerun gives the same table).
 
-    Derived columns are worked out again after the rows have been dealt out by
-    partition, which is cheaper than to shuffle them.
+    Rows are dealt out by a number that stands for their partition. Text ids, derived
+    columns and the partition's own come afterwards, which is cheaper than to shuffle them.
     """
-    items = with_item_partitions(silver.silver_order_items(landed.order_items()))
-    dealt = items.drop("order_date", "line_revenue").hint("rebalance", *SILVER_ITEM_PARTITIONS)
-    versions.replace_table(silver.with_derived(dealt), lake.silver("order_items"), SILVER_ITEM_PARTITIONS, dealt=True)
+    day = utc_day("creation_time_utc")
+    current = silver.current_landed_items(landed.order_items())
+    dealt = current.withColumn(_PLACE, F.hash("restaurant_id", F.year(day), F.month(day))).hint("rebalance", _PLACE).drop(_PLACE)
+    versions.replace_table(with_item_partitions(silver.finished_items(dealt)), lake.silver("order_items"), SILVER_ITEM_PARTITIONS, dealt=True)
     return read_silver_items(spark, lake.silver("order_items"))
 
 
 def build_silver_options(spark: SparkSession, landed: Landed, lake: Lake) -> DataFrame:
     """Rebuild the Silver option table from the newest option pull."""
-    versions.replace_table(silver.silver_order_options(landed.order_item_options()), lake.silver("order_item_options"))
+    versions.replace_table(silver.silver_order_options_to_write(landed.order_item_options()), lake.silver("order_item_options"))
     return read_silver_options(spark, lake.silver("order_item_options"))
 
 

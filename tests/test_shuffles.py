@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import clv, discount, loyalty, silver
 from ledgerline.plans import jobs
 from ledgerline.plans.lake import Lake, Landed
+from ledgerline.sources import versions
 from rows import items, options
 
 
@@ -76,3 +77,20 @@ def test_states_after_several_pulls_share_one_shuffle(spark, tmp_path):
     assert found == [(0, "1", 10), (0, "2", 3), (1, "1", 10), (1, "2", 2), (2, "1", 10), (2, "2", 2), (2, "3", 10)]
     final = _plan(together).split("Initial Plan")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(order_id", final)) == 1
+
+
+def test_tables_are_written_from_narrow_shuffles(spark, tmp_path, monkeypatch):
+    """Ids that landed as numbers become text, and partition columns are made, after the last shuffle."""
+    landed_items, landed_options = _landed(spark)
+    landed_items.write.parquet(f"{tmp_path}/order_items.parquet")
+    landed_options.write.parquet(f"{tmp_path}/order_item_options.parquet")
+    lake, plans, write = Lake(f"{tmp_path}/lake"), [], versions.replace_table
+    monkeypatch.setattr(versions, "replace_table", lambda df, *args, **named: plans.append(_plan(df)) or write(df, *args, **named))
+    landed = Landed(spark, str(tmp_path), lake)
+    lines, choices = jobs.build_silver_items(spark, landed, lake), jobs.build_silver_options(spark, landed, lake)
+    assert sorted((row.order_id, row.lineitem_id) for row in lines.collect()) == [("1", "1"), ("1", "2")]
+    assert sorted((row.order_id, row.lineitem_id) for row in choices.collect()) == [("1", "1"), ("1", "3")]
+    for plan in plans:
+        above, below = plan.split("Exchange ", 1)
+        assert "cast(lineitem_id" in above and "cast(lineitem_id" not in below
+        assert "location_key" not in below and "order_month" not in below
